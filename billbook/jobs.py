@@ -9,10 +9,25 @@ returns the job's result as a lazy DataFrame. Jobs that depend on the date take
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billbook.functions.clock import DEFAULT_AS_OF
-from billbook.operators import ledgers, reports
-from billbook.session import configure_session
+from billbook.operators import (
+    accounts,
+    daily,
+    entitlements,
+    events,
+    invoicing,
+    ledgers,
+    lifecycle,
+    payments,
+    proration,
+    quality,
+    reports,
+)
+from billbook.plans import daily_run, dashboards, loading
+from billbook.plans.changes import TableVersions
+from billbook.session import configure_session, scratch_path
 from billbook.sources.tables import BillingTables, load_tables
 
 
@@ -169,3 +184,168 @@ def run_notification_inbox(spark: SparkSession, source: str) -> DataFrame:
 
 def run_current_subscriptions(spark: SparkSession, source: str) -> DataFrame:
     return ledgers.current_subscriptions(tables_for(spark, source))
+
+
+# Data quality
+
+
+def run_conform_rows(spark: SparkSession, source: str) -> DataFrame:
+    return quality.conform_rows(tables_for(spark, source))
+
+
+def run_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
+    return quality.duplicate_keys(tables_for(spark, source))
+
+
+def run_orphan_rows(spark: SparkSession, source: str) -> DataFrame:
+    return quality.orphan_rows(tables_for(spark, source))
+
+
+def run_invoice_item_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    return quality.invoice_item_mismatches(tables_for(spark, source))
+
+
+def run_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    return quality.payment_reconciliation(tables_for(spark, source))
+
+
+# Dashboards
+
+
+def run_admin_dashboard(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return dashboards.admin_dashboard(tables_for(spark, source), as_of)
+
+
+def run_finance_dashboard(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return dashboards.finance_dashboard(tables_for(spark, source), as_of)
+
+
+# Billing rules
+
+
+def subscription_requests_of(t: BillingTables, kind: str) -> DataFrame:
+    return t.subscription_requests.where(F.col("kind") == kind)
+
+
+def run_billing_periods(spark: SparkSession, source: str) -> DataFrame:
+    """First billing period of every subscribe request in the request log."""
+    t = tables_for(spark, source)
+    return invoicing.billing_periods(subscription_requests_of(t, "subscribe"), t.plans)
+
+
+def run_proration_quotes(spark: SparkSession, source: str) -> DataFrame:
+    """Quote every plan-change preview in the request log."""
+    t = tables_for(spark, source)
+    return proration.proration_quotes(t, subscription_requests_of(t, "preview_change"))
+
+
+def run_expand_invoice_items(spark: SparkSession, source: str) -> DataFrame:
+    """Derive the lines every stored automatic invoice should have."""
+    t = tables_for(spark, source)
+    return invoicing.expand_invoice_items(t.invoices).select(*invoicing.ITEM_OUTPUT)
+
+
+def run_message_caps(spark: SparkSession, source: str) -> DataFrame:
+    return entitlements.message_caps(tables_for(spark, source))
+
+
+def run_render_notifications(spark: SparkSession, source: str) -> DataFrame:
+    """Notifications for every recorded lifecycle event."""
+    t = tables_for(spark, source)
+    return events.render_notifications(t.subscription_history)
+
+
+def run_history_events(spark: SparkSession, source: str) -> DataFrame:
+    return events.history_events(tables_for(spark, source))
+
+
+# Daily billing run
+
+
+def run_expire_subscriptions(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return daily.expire_subscriptions(tables_for(spark, source), as_of).report
+
+
+def run_renew_subscriptions(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return daily.renew_subscriptions(tables_for(spark, source), as_of).report
+
+
+def run_expiry_reminders(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return daily.expiry_reminders(tables_for(spark, source), as_of).report
+
+
+def run_mark_overdue(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return daily.mark_overdue(tables_for(spark, source), as_of).report
+
+
+def run_daily_billing_run(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return daily.daily_billing_run(tables_for(spark, source), as_of).report()
+
+
+# Bulk state transitions over the request logs
+
+
+def run_register_users(spark: SparkSession, source: str) -> DataFrame:
+    t = tables_for(spark, source)
+    return accounts.register_users(t, t.registrations).result
+
+
+def run_subscribe(spark: SparkSession, source: str) -> DataFrame:
+    t = tables_for(spark, source)
+    return lifecycle.subscribe(t, subscription_requests_of(t, "subscribe")).result
+
+
+def run_cancel_subscriptions(spark: SparkSession, source: str) -> DataFrame:
+    t = tables_for(spark, source)
+    return lifecycle.cancel_subscriptions(t, subscription_requests_of(t, "cancel")).result
+
+
+def run_change_plans(spark: SparkSession, source: str) -> DataFrame:
+    t = tables_for(spark, source)
+    return lifecycle.change_plans(t, subscription_requests_of(t, "change_plan")).result
+
+
+def run_admit_payments(spark: SparkSession, source: str) -> DataFrame:
+    t = tables_for(spark, source)
+    return payments.admit_payments(t, t.payment_requests).result
+
+
+def run_settle_payments(spark: SparkSession, source: str) -> DataFrame:
+    t = tables_for(spark, source)
+    return payments.settle_payments(t, t.payment_decisions).result
+
+
+def run_fail_payments(spark: SparkSession, source: str) -> DataFrame:
+    t = tables_for(spark, source)
+    return payments.fail_payments(t, t.payment_decisions).result
+
+
+# Loading and writing
+
+
+def run_load_billing_tables(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    """Validate and curate the stored tables; writes below ``dest`` (a fresh scratch folder by default)."""
+    configure_session(spark)
+    dest = dest or scratch_path(spark, "load")
+    return loading.load_billing_tables(spark, source, dest)
+
+
+def run_daily_billing_backfill(
+    spark: SparkSession,
+    source: str,
+    dest: str | None = None,
+    first_day: str = "2024-01-01",
+    last_day: str = "2024-01-31",
+) -> DataFrame:
+    """Run the daily job for every day of January 2024 (by default), each on the previous day's tables."""
+    configure_session(spark)
+    dest = dest or scratch_path(spark, "backfill")
+    return daily_run.daily_billing_backfill(spark, source, dest, first_day, last_day)
+
+
+def run_write_daily_billing(
+    spark: SparkSession, source: str, dest: str, as_of=DEFAULT_AS_OF
+) -> TableVersions:
+    """Run the daily job at ``as_of`` and write its changed tables below ``dest``."""
+    configure_session(spark)
+    return daily_run.write_daily_run(spark, TableVersions.of_source(source), as_of, dest)

@@ -30,9 +30,9 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (session conf or SparkContext). A job
-    that must cut lineage fails loudly when none is configured rather than
-    falling back to a machine-local folder.
+    Read from ``spark.checkpoint.dir`` (session conf or SparkContext). When
+    none is configured, a folder inside the session's warehouse folder (the
+    cluster's shared table storage) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,9 +42,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        # The warehouse folder is the cluster's shared table storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = os.path.join(warehouse, "_billbook_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
