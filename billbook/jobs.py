@@ -8,6 +8,8 @@ returns the job's result as a lazy DataFrame. Jobs that depend on the date take
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from billbook.operators import (
 from billbook.plans import daily_run, dashboards, loading
 from billbook.plans.changes import TableVersions
 from billbook.session import configure_session, scratch_path
+from billbook.streaming import requests as streaming
 from billbook.sources.tables import BillingTables, load_tables
 
 
@@ -349,3 +352,54 @@ def run_write_daily_billing(
     """Run the daily job at ``as_of`` and write its changed tables below ``dest``."""
     configure_session(spark)
     return daily_run.write_daily_run(spark, TableVersions.of_source(source), as_of, dest)
+
+
+# Streaming intake
+
+STREAM_COLUMNS = {
+    "registrations": ["request_id", "reason", "email", "full_name", "role", "status", "created_at"],
+    "payment_requests": [
+        "request_id", "reason", "invoice_id", "user_id", "amount", "payment_method", "payment_status", "created_at",
+    ],
+    "payment_decisions": ["request_id", "payment_id", "reason", "payment_status"],
+    "subscription_requests": ["request_id", "kind", "reason", "subscription_id", "status_after"],
+}
+
+
+def run_stream(
+    spark: SparkSession,
+    source: str,
+    log: str,
+    log_path: str | None = None,
+    dest: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Apply a request log read as a stream until it is drained; return every request's final result.
+
+    ``log_path`` defaults to ``<source>/<log>.parquet``; ``dest`` and
+    ``checkpoint`` default to a fresh folder under the checkpoint folder.
+    Calling again with the same ``dest`` and ``checkpoint`` resumes.
+    """
+    t = tables_for(spark, source)
+    dest = dest or scratch_path(spark, f"stream-{log}")
+    checkpoint = checkpoint or os.path.join(dest, "_checkpoint")
+    path = log_path or os.path.join(source, f"{log}.parquet")
+    streaming.stream_requests(spark, t, log, path, dest, checkpoint, max_files_per_trigger)
+    return streaming.current_results(spark, dest).select(*STREAM_COLUMNS[log])
+
+
+def run_stream_registrations(spark: SparkSession, source: str) -> DataFrame:
+    return run_stream(spark, source, "registrations")
+
+
+def run_stream_payment_admissions(spark: SparkSession, source: str) -> DataFrame:
+    return run_stream(spark, source, "payment_requests")
+
+
+def run_stream_payment_decisions(spark: SparkSession, source: str) -> DataFrame:
+    return run_stream(spark, source, "payment_decisions")
+
+
+def run_stream_subscription_requests(spark: SparkSession, source: str) -> DataFrame:
+    return run_stream(spark, source, "subscription_requests")

@@ -48,43 +48,40 @@ def change_counts(
     """``rows_before, inserted, updated, deleted, rows_after`` of applying changes to ``old``.
 
     ``updated`` and ``inserted`` count upserted rows whose id did or did not
-    exist; ``deleted`` counts old rows removed by a delete. Computed with one
-    tagged join and one aggregate per side.
+    exist; ``deleted`` counts old rows removed by a delete. The ids of all
+    three sides are tagged, unioned and reduced per id in one aggregate.
     """
-    spark = old.sparkSession
-    empty_ids = spark.createDataFrame([], "id string")
-    up_ids = upserts.select("id") if upserts is not None else empty_ids
-    del_ids = deletes.select(F.col(deletes.columns[0]).alias("id")) if deletes is not None else empty_ids
-    tags = (
-        up_ids.distinct().withColumn("_up", F.lit(True))
-        .join(del_ids.distinct().withColumn("_del", F.lit(True)), "id", "full")
-    )
-    old_side = old.select("id").join(tags, "id", "left").agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(F.col("_up").isNotNull()).alias("replaced"),
-        F.count_if(F.col("_up").isNull() & F.col("_del").isNotNull()).alias("deleted"),
-    )
-    old_ids = old.select("id").distinct().withColumn("_exists", F.lit(True))
-    up_side = (
-        upserts.select("id").join(old_ids, "id", "left").agg(
-            F.count_if(F.col("_exists").isNull()).alias("inserted"),
-            F.count_if(F.col("_exists").isNotNull()).alias("updated"),
+    parts = [old.select("id", F.lit(1).alias("_o"), F.lit(0).alias("_u"), F.lit(0).alias("_d"))]
+    if upserts is not None:
+        parts.append(upserts.select("id", F.lit(0).alias("_o"), F.lit(1).alias("_u"), F.lit(0).alias("_d")))
+    if deletes is not None:
+        parts.append(
+            deletes.select(
+                F.col(deletes.columns[0]).alias("id"), F.lit(0).alias("_o"), F.lit(0).alias("_u"), F.lit(1).alias("_d")
+            )
         )
-        if upserts is not None
-        else spark.createDataFrame([(0, 0)], "inserted long, updated long")
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    per_id = tagged.groupBy("id").agg(
+        F.sum("_o").alias("old_rows"), F.sum("_u").alias("up_rows"), F.max("_d").alias("deleted_id")
     )
-    both = old_side.unionByName(up_side, allowMissingColumns=True).agg(
-        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c)
-          for c in ("rows_before", "replaced", "deleted", "inserted", "updated")]
+    upd = F.col("up_rows") > 0
+    counts = per_id.agg(
+        F.sum("old_rows").alias("rows_before"),
+        F.sum(F.when(upd, F.col("old_rows")).otherwise(0)).alias("replaced"),
+        F.sum(F.when(~upd & (F.col("deleted_id") > 0), F.col("old_rows")).otherwise(0)).alias("deleted"),
+        F.sum(F.when(F.col("old_rows") == 0, F.col("up_rows")).otherwise(0)).alias("inserted"),
+        F.sum(F.when(F.col("old_rows") > 0, F.col("up_rows")).otherwise(0)).alias("updated"),
     )
-    return both.select(
+    c = {k: F.coalesce(F.col(k), F.lit(0)).cast("long") for k in ("rows_before", "replaced", "deleted", "inserted", "updated")}
+    return counts.select(
         F.lit(name).alias("table_name"),
-        "rows_before",
-        "inserted",
-        "updated",
-        "deleted",
-        (F.col("rows_before") - F.col("replaced") - F.col("deleted") + F.col("inserted") + F.col("updated"))
-        .alias("rows_after"),
+        c["rows_before"].alias("rows_before"),
+        c["inserted"].alias("inserted"),
+        c["updated"].alias("updated"),
+        c["deleted"].alias("deleted"),
+        (c["rows_before"] - c["replaced"] - c["deleted"] + c["inserted"] + c["updated"]).alias("rows_after"),
     )
 
 

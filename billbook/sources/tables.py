@@ -62,7 +62,10 @@ class BillingTables:
     def replace(self, **frames: DataFrame) -> "BillingTables":
         """A new bundle where the named tables are replaced by the given frames."""
         merged = {**self.overrides, **frames}
-        return BillingTables(self.spark, self.source, self.fmt, merged)
+        bundle = BillingTables(self.spark, self.source, self.fmt, merged)
+        bundle._cache.update(self._cache)
+        bundle._small.update({k: v for k, v in self._small.items() if k not in frames})
+        return bundle
 
     def small(self, name: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """The table marked for broadcast when its row count is proven below ``limit``.
