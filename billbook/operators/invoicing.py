@@ -97,10 +97,16 @@ def price_invoice(
     credit: F.Column,
     tax_rate: float = TAX_RATE,
 ) -> dict[str, F.Column]:
-    """Amounts of an automatic invoice: tax on the subtotal before credit, total >= 0."""
+    """Amounts of an automatic invoice: tax on the subtotal before credit, total >= 0.
+
+    The total is computed from the full credit. A credit too large for the
+    stored ``decimal(10,2)`` (remaining days are not capped) leaves the stored
+    discount NULL rather than failing the whole job; its total is then 0.
+    """
     tax = tax_of(subtotal, tax_rate)
-    discount = F.coalesce(credit, F.lit(0)).cast(MONEY)
-    total = F.greatest(F.lit(0).cast(MONEY), (subtotal + tax - discount)).cast(MONEY)
+    full_credit = F.coalesce(credit, F.lit(0)).cast("decimal(20,2)")
+    discount = full_credit.try_cast(MONEY)
+    total = F.greatest(F.lit(0).cast("decimal(20,2)"), (subtotal + tax - full_credit)).cast(MONEY)
     return {"subtotal": subtotal.cast(MONEY), "tax": tax, "discount": discount, "total": total}
 
 
