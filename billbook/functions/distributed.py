@@ -11,7 +11,10 @@ helpers here keep per-key work bounded:
   rows per input partition;
 * ``ordinal_within`` numbers rows 1..n per key in a total order by range
   partitioning the whole order, counting each range, and adding the counts of
-  earlier ranges, so a hot key is split over many tasks.
+  earlier ranges, so a hot key is split over many tasks;
+* ``last_before`` carries state along each key's order ("the last value seen
+  before this row") with the same range slicing: each slice is scanned by its
+  own task and earlier slices' last values are carried in.
 """
 
 from __future__ import annotations
@@ -22,14 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str = "is_first"
 ) -> DataFrame:
@@ -120,3 +115,55 @@ def ordinal_within(
     return numbered.drop(
         "_slice", "_pos", "_before", "_slice_start", "_sk_slice", *[f"_sk_{k}" for k in keys]
     )
+
+
+def last_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: dict[str, Column],
+    partitions: int | None = None,
+) -> DataFrame:
+    """For each row, the last non-NULL value of each expression among the earlier rows of its key.
+
+    ``values`` maps an output column to an expression; the output holds, per
+    row, the value of that expression on the latest earlier row of the same
+    key (in ``order``, exclusive) where it was not NULL. This is a running
+    "last non-null" computed as a segmented scan: rows are range partitioned
+    on ``keys + order`` into contiguous slices, each slice is scanned by its
+    own task, and the last value of every earlier slice is carried in from a
+    small per-slice table. A key with a huge history is thus spread over many
+    tasks instead of one window partition.
+    """
+    keys, order = list(keys), list(order)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = keys + order
+    staged = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in values.items()])
+    ranged = staged.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id())
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.select(
+        "*",
+        *[F.last(f"_v_{name}", ignorenulls=True).over(inside).alias(f"_in_{name}") for name in values],
+    )
+    tails = ranged.groupBy(*keys, "_slice").agg(
+        *[
+            F.max_by(f"_v_{name}", F.when(F.col(f"_v_{name}").isNotNull(), F.struct(*order))).alias(f"_tail_{name}")
+            for name in values
+        ]
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select(
+        *[F.col(k).alias(f"_ck_{k}") for k in keys],
+        F.col("_slice").alias("_ck_slice"),
+        *[F.last(f"_tail_{name}", ignorenulls=True).over(earlier).alias(f"_carry_{name}") for name in values],
+    )
+    cond = scanned["_slice"] == carry["_ck_slice"]
+    for k in keys:
+        cond = cond & scanned[k].eqNullSafe(carry[f"_ck_{k}"])
+    joined = scanned.join(carry, cond, "left")
+    out = joined.select(
+        *df.columns,
+        *[F.coalesce(F.col(f"_in_{name}"), F.col(f"_carry_{name}")).alias(name) for name in values],
+    )
+    return out

@@ -377,15 +377,19 @@ def run_stream(
 ) -> DataFrame:
     """Apply a request log read as a stream until it is drained; return every request's final result.
 
-    ``log_path`` defaults to ``<source>/<log>.parquet``; ``dest`` and
-    ``checkpoint`` default to a fresh folder under the checkpoint folder.
-    Calling again with the same ``dest`` and ``checkpoint`` resumes.
+    ``log_path`` (a folder or glob of request files) defaults to the
+    ``<log>.parquet`` files of ``source``; ``dest`` and ``checkpoint`` default
+    to a fresh folder under the checkpoint folder. Calling again with the same
+    ``dest`` and ``checkpoint`` resumes.
     """
     t = tables_for(spark, source)
     dest = dest or scratch_path(spark, f"stream-{log}")
     checkpoint = checkpoint or os.path.join(dest, "_checkpoint")
-    path = log_path or os.path.join(source, f"{log}.parquet")
-    streaming.stream_requests(spark, t, log, path, dest, checkpoint, max_files_per_trigger)
+    if log_path is None:
+        path, glob = source, f"{log}.parquet"
+    else:
+        path, glob = log_path, None
+    streaming.stream_requests(spark, t, log, path, dest, checkpoint, max_files_per_trigger, glob)
     return streaming.current_results(spark, dest).select(*STREAM_COLUMNS[log])
 
 
@@ -403,3 +407,10 @@ def run_stream_payment_decisions(spark: SparkSession, source: str) -> DataFrame:
 
 def run_stream_subscription_requests(spark: SparkSession, source: str) -> DataFrame:
     return run_stream(spark, source, "subscription_requests")
+
+
+def run_seed_plans(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The plan catalogue with the three default plans added unless a free plan exists."""
+    from billbook.operators import catalog
+
+    return catalog.seed_plans(tables_for(spark, source).plans, as_of)

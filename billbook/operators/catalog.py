@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from billbook.functions.billing import MONEY, new_id
-from billbook.functions.distributed import first_per_key
+from billbook.functions.distributed import first_per_key, last_before
 from billbook.operators.outcome import Outcome, distinct_requests
 from billbook.sources.schemas import PLANS
 
@@ -184,10 +184,12 @@ def patch_plans(plans: DataFrame, requests: DataFrame) -> Outcome:
             )
         ),
     ).dropDuplicates(["plan_id", "field"])
-    w = Window.partitionBy("plan_id", "field").orderBy("ts", "request_id")
-    history = supplied.join(old_values, ["plan_id", "field"], "left").withColumn(
-        "_before", F.coalesce(F.lag("value").over(w), F.col("_old_value"))
-    )
+    history = last_before(
+        supplied.join(old_values, ["plan_id", "field"], "left"),
+        ["plan_id", "field"],
+        ["ts", "request_id"],
+        {"_prev_value": F.col("value")},
+    ).withColumn("_before", F.coalesce(F.col("_prev_value"), F.col("_old_value")))
     history = history.withColumn("_changed", ~F.col("value").eqNullSafe(F.col("_before")))
     last = history.groupBy("plan_id", "field").agg(
         F.max_by("value", F.struct("ts", "request_id")).alias("value")

@@ -28,7 +28,7 @@ def feature_access(t: BillingTables, requests: DataFrame) -> DataFrame:
     Period dates and account status are ignored.
     """
     j = _with_current_plan(t, requests.select("user_id", "feature"))
-    staff = F.col("role").isin(*STAFF_ROLES)
+    staff = F.coalesce(F.col("role").isin(*STAFF_ROLES), F.lit(False))
     live = F.col("_live").isNotNull()
     on = feature_enabled(F.col("features"), F.col("feature"))
     return j.select(
@@ -50,7 +50,7 @@ def message_caps(t: BillingTables) -> DataFrame:
     """
     users = t.users.select(F.col("id").alias("user_id")).dropDuplicates(["user_id"])
     j = _with_current_plan(t, users)
-    staff = F.col("role").isin(*STAFF_ROLES)
+    staff = F.coalesce(F.col("role").isin(*STAFF_ROLES), F.lit(False))
     live = F.col("_live").isNotNull()
     return j.select(
         "user_id",
@@ -70,7 +70,7 @@ WITH cur AS (
   ) WHERE rn = 1
 ), u AS (SELECT id, any_value(role) AS role FROM users GROUP BY id)
 SELECT u.id AS user_id,
-       (u.role IN ('admin', 'finance') OR cur.user_id IS NOT NULL) AS allowed,
+       (coalesce(u.role IN ('admin', 'finance'), false) OR cur.user_id IS NOT NULL) AS allowed,
        CASE WHEN u.role IN ('admin', 'finance') OR cur.user_id IS NULL THEN NULL
             WHEN json_valid(cur.features)
                  AND json_type(cur.features, '$.message_cap') IN ('BIGINT', 'UBIGINT')

@@ -371,7 +371,9 @@ def notification_inbox(t: BillingTables, unread_only: bool = False, k: int = 50)
     ranked = top_k_per_key(
         n, ["user_id"], [F.desc("created_at"), F.asc("id")], k, ties_share_rank=True
     )
-    return ranked.dropDuplicates(["id"]).select(
+    # Copies share user_id, so de-duplicating on (user_id, id) reuses the
+    # window's partitioning instead of shuffling again.
+    return ranked.dropDuplicates(["user_id", "id"]).select(
         *NOTIFICATION_COLUMNS, F.col("rank").cast("int").alias("rank")
     )
 

@@ -19,6 +19,10 @@ from billbook.sources.schemas import ALL_SCHEMAS
 # left to the planner (sort-merge, or adaptive broadcast from runtime sizes).
 BROADCAST_ROW_LIMIT = 200_000
 
+# Outcome of the size check per stored table path, so jobs over the same
+# folder check a catalogue once per process.
+_SIZE_CHECKS: dict[tuple[str, str, str, int], bool] = {}
+
 
 def read_table(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema from ``<source>/<name>.<fmt>``.
@@ -75,7 +79,14 @@ class BillingTables:
         """
         df = self.table(name)
         if name not in self._small:
-            self._small[name] = df.limit(limit + 1).count() <= limit
+            stored = name not in self.overrides and self.source is not None
+            key = (self.source or "", self.fmt, name, limit)
+            if stored and key in _SIZE_CHECKS:
+                self._small[name] = _SIZE_CHECKS[key]
+            else:
+                self._small[name] = df.limit(limit + 1).count() <= limit
+                if stored:
+                    _SIZE_CHECKS[key] = self._small[name]
         return F.broadcast(df) if self._small[name] else df
 
 

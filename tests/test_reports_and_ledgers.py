@@ -5,7 +5,7 @@ import os
 import pytest
 
 from billbook import jobs
-from billbook.operators import ledgers, reports
+from billbook.operators import entitlements, ledgers, quality, reports
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -42,6 +42,12 @@ CASES = [
     (jobs.run_recent_payments, ledgers.RECENT_PAYMENTS_SQL, True),
     (jobs.run_notification_inbox, ledgers.NOTIFICATION_INBOX_SQL, False),
     (jobs.run_current_subscriptions, ledgers.CURRENT_SUBSCRIPTIONS_SQL, False),
+    (jobs.run_conform_rows, quality.CONFORM_ROWS_SQL, False),
+    (jobs.run_duplicate_keys, quality.DUPLICATE_KEYS_SQL, False),
+    (jobs.run_orphan_rows, quality.ORPHAN_ROWS_SQL, False),
+    (jobs.run_invoice_item_mismatches, quality.INVOICE_ITEM_MISMATCHES_SQL, False),
+    (jobs.run_payment_reconciliation, quality.PAYMENT_RECONCILIATION_SQL, False),
+    (jobs.run_message_caps, entitlements.MESSAGE_CAPS_SQL, False),
 ]
 
 
@@ -79,3 +85,36 @@ def test_inbox_keeps_at_most_k_per_account(spark, sf_mid):
     per_user = df.groupBy("user_id").count().collect()
     assert max(r["count"] for r in per_user) <= 50
     assert df.count() == df.select("id").distinct().count()
+
+
+def test_dashboards_hold_the_component_reports(spark, sf_small):
+    admin = jobs.run_admin_dashboard(spark, sf_small).collect()[0]
+    assert admin.summary.total_active_users == jobs.run_active_user_count(spark, sf_small).collect()[0][0]
+    assert admin.summary.total_revenue == jobs.run_total_revenue(spark, sf_small).collect()[0][0]
+    assert [tuple(r) for r in admin.plan_distribution] == [
+        tuple(r) for r in jobs.run_plan_distribution(spark, sf_small).collect()
+    ]
+    assert [tuple(r) for r in admin.recent_subscriptions] == [
+        tuple(r) for r in jobs.run_recent_subscriptions(spark, sf_small).collect()
+    ]
+    finance = jobs.run_finance_dashboard(spark, sf_small).collect()[0]
+    assert [tuple(r) for r in finance.monthly_revenue] == [
+        tuple(r) for r in jobs.run_monthly_revenue(spark, sf_small).collect()
+    ]
+    assert [tuple(r) for r in finance.payment_methods] == [
+        tuple(r) for r in jobs.run_payment_method_mix(spark, sf_small).collect()
+    ]
+    assert finance.summary.overdue_invoices == jobs.run_overdue_count(spark, sf_small).collect()[0][0]
+    assert len(finance.recent_payments) == 10
+
+
+def test_load_counts_add_up(spark, odd_dir, scratch_dir):
+    from billbook.plans.loading import load_billing_tables
+
+    counts = load_billing_tables(spark, odd_dir, scratch_dir).collect()
+    for r in counts:
+        assert r.rows_read == r.copies_dropped + r.rows_quarantined + r.rows_kept
+    quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
+    assert quarantine.count() == sum(r.rows_quarantined for r in counts)
+    users = spark.read.parquet(os.path.join(scratch_dir, "curated", "users"))
+    assert users.where("role is null or status is null").count() == 0
