@@ -24,6 +24,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billbook.session import checkpoint_dir
+
+
+def _pinned(df: DataFrame) -> DataFrame:
+    """Materialize range-partitioned rows once so every later use sees the same slices.
+
+    Range boundaries come from a sample, so two evaluations of the same plan
+    may cut the order at different rows. A reliable checkpoint (in the
+    cluster's checkpoint folder) stores the slices once and cuts the lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str = "is_first"
@@ -85,7 +98,7 @@ def ordinal_within(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = keys + order
-    ranged = (
+    ranged = _pinned(
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_slice", F.spark_partition_id())
@@ -140,7 +153,7 @@ def last_before(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = keys + order
     staged = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in values.items()])
-    ranged = staged.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id())
+    ranged = _pinned(staged.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id()))
     inside = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = ranged.select(
         "*",
