@@ -147,8 +147,11 @@ def new_id(*parts) -> Column:
 
 
 def invoice_number_text(month_yyyymm: Column, sequence: Column) -> Column:
-    """``INV-YYYYMM-NNNN``, padded to at least four digits and never truncated."""
-    return F.format_string("INV-%s-%04d", month_yyyymm, sequence.cast("long"))
+    """``INV-YYYYMM-NNNN``, padded to at least four digits and never truncated; NULL without a month."""
+    return F.when(
+        month_yyyymm.isNotNull() & sequence.isNotNull(),
+        F.format_string("INV-%s-%04d", month_yyyymm, sequence.cast("long")),
+    )
 
 
 def transaction_id(ts: Column, seed: Column) -> Column:

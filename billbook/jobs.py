@@ -414,3 +414,10 @@ def run_seed_plans(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> Dat
     from billbook.operators import catalog
 
     return catalog.seed_plans(tables_for(spark, source).plans, as_of)
+
+
+def run_replay_request_log(spark: SparkSession, source: str) -> DataFrame:
+    """Outcome counts of replaying every request log in time order from the stored state."""
+    from billbook.plans import replay
+
+    return replay.replay_request_log(tables_for(spark, source)).result

@@ -72,9 +72,11 @@ WITH cur AS (
 SELECT u.id AS user_id,
        (coalesce(u.role IN ('admin', 'finance'), false) OR cur.user_id IS NOT NULL) AS allowed,
        CASE WHEN u.role IN ('admin', 'finance') OR cur.user_id IS NULL THEN NULL
-            WHEN json_valid(cur.features)
-                 AND json_type(cur.features, '$.message_cap') IN ('BIGINT', 'UBIGINT')
-            THEN TRY_CAST(json_extract(cur.features, '$.message_cap') AS INTEGER) END AS message_cap,
+            WHEN NOT coalesce(json_valid(cur.features), false) THEN NULL
+            WHEN json_type(CASE WHEN json_valid(cur.features) THEN cur.features END, '$.message_cap')
+                 IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(CASE WHEN json_valid(cur.features) THEN cur.features END, '$.message_cap')
+                          AS INTEGER) END AS message_cap,
        CASE WHEN u.role IN ('admin', 'finance') THEN 'staff'
             WHEN cur.user_id IS NULL THEN 'no_subscription' ELSE 'plan' END AS reason
 FROM u LEFT JOIN cur ON cur.user_id = u.id

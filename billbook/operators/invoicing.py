@@ -258,3 +258,21 @@ def manual_invoices(
         accepted(F.lit("draft")).alias("status"),
         accepted(F.date_add(F.to_date("ts"), days)).alias("due_date"),
     )
+
+
+# Reference SQL (DuckDB): first billing period of every subscribe request in the log.
+BILLING_PERIODS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM subscription_requests WHERE kind = 'subscribe'),
+j AS (
+  SELECT r.request_id, r.plan_id, CAST(r.ts AT TIME ZONE 'UTC' AS DATE) AS start, p.billing_cycle, p.trial_days
+  FROM r JOIN plans p ON p.id = r.plan_id
+)
+SELECT request_id, plan_id,
+       CASE WHEN coalesce(trial_days, 0) > 0 THEN 'trial' ELSE 'active' END AS status,
+       start AS current_period_start,
+       (date_trunc('month', start)
+        + to_months(CASE billing_cycle WHEN 'monthly' THEN 1 WHEN 'yearly' THEN 12 ELSE 1200 END)
+        + to_days(day(start) - 1))::DATE AS current_period_end,
+       CASE WHEN coalesce(trial_days, 0) > 0 THEN (start + to_days(trial_days))::DATE END AS trial_end
+FROM j
+"""

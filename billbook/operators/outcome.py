@@ -26,8 +26,12 @@ class Outcome:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Delivered copies of a request count once."""
-    return requests.dropDuplicates(["request_id"])
+    """Delivered copies of a request count once.
+
+    Rows with the same ``request_id`` are exact copies, so a plain
+    ``distinct`` (a hash aggregate on the row) removes them.
+    """
+    return requests.distinct()
 
 
 def order_key() -> Column:

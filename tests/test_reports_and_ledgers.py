@@ -5,7 +5,7 @@ import os
 import pytest
 
 from billbook import jobs
-from billbook.operators import entitlements, ledgers, quality, reports
+from billbook.operators import daily, entitlements, invoicing, ledgers, quality, reports
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -48,6 +48,12 @@ CASES = [
     (jobs.run_invoice_item_mismatches, quality.INVOICE_ITEM_MISMATCHES_SQL, False),
     (jobs.run_payment_reconciliation, quality.PAYMENT_RECONCILIATION_SQL, False),
     (jobs.run_message_caps, entitlements.MESSAGE_CAPS_SQL, False),
+    (jobs.run_expire_subscriptions, daily.EXPIRE_SUBSCRIPTIONS_SQL, False),
+    (jobs.run_renew_subscriptions, daily.RENEW_SUBSCRIPTIONS_SQL, False),
+    (jobs.run_expiry_reminders, daily.EXPIRY_REMINDERS_SQL, False),
+    (jobs.run_mark_overdue, daily.MARK_OVERDUE_SQL, False),
+    (jobs.run_daily_billing_run, daily.DAILY_BILLING_RUN_SQL, False),
+    (jobs.run_billing_periods, invoicing.BILLING_PERIODS_SQL, False),
 ]
 
 
