@@ -90,6 +90,14 @@ def run_overdue_count(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) ->
     return reports.overdue_count(tables_for(spark, source), as_of)
 
 
+def run_receivables_aging(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.receivables_aging(tables_for(spark, source), as_of)
+
+
+def run_revenue_by_plan(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return reports.revenue_by_plan(tables_for(spark, source), as_of)
+
+
 def run_unread_counts(spark: SparkSession, source: str) -> DataFrame:
     return reports.unread_counts(tables_for(spark, source))
 

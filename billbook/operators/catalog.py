@@ -82,7 +82,7 @@ def create_plans(plans: DataFrame, requests: DataFrame, operator: str = "create_
     """
     r = distinct_requests(requests)
     taken = plans.select(F.lower("slug").alias("_key")).distinct().withColumn("_taken", F.lit(True))
-    j = r.withColumn("_key", F.lower("slug")).join(F.broadcast(taken), "_key", "left")
+    j = r.withColumn("_key", F.lower("slug")).join(taken, "_key", "left")
     pre = (
         F.when(F.col("name").isNull() | F.col("slug").isNull() | F.col("price").isNull(), "missing_field")
         .when(F.col("price") < 0, "invalid_price")
@@ -153,7 +153,7 @@ def patch_plans(plans: DataFrame, requests: DataFrame) -> Outcome:
     any_field = None
     for present, _ in fields.values():
         any_field = present if any_field is None else any_field | present
-    judged = r.join(F.broadcast(ids), "plan_id", "left").withColumn(
+    judged = r.join(ids, "plan_id", "left").withColumn(
         "reason",
         F.when(F.col("_known").isNull(), "unknown_plan").when(
             ~F.coalesce(any_field, F.lit(False)), "no_patchable_field"
@@ -232,7 +232,7 @@ def delete_plans(plans: DataFrame, subscriptions: DataFrame, requests: DataFrame
     r = requests.select("plan_id").distinct()
     used = subscriptions.select("plan_id").distinct().withColumn("_used", F.lit(True))
     known = plans.select(F.col("id").alias("plan_id")).distinct().withColumn("_known", F.lit(True))
-    j = r.join(used, "plan_id", "left").join(F.broadcast(known), "plan_id", "left")
+    j = r.join(used, "plan_id", "left").join(known, "plan_id", "left")
     result = j.select(
         "plan_id",
         F.when(F.col("_used").isNotNull(), "in_use").when(F.col("_known").isNull(), "unknown_plan").alias("reason"),

@@ -94,7 +94,7 @@ def render_notifications(history: DataFrame) -> DataFrame:
     invoice ids from the event's metadata (NULL when unreadable); every other
     event carries its subscription id.
     """
-    events = history.dropDuplicates(["id"]).where(F.col("action").isin(*NOTIFICATION_TYPE))
+    events = history.distinct().where(F.col("action").isin(*NOTIFICATION_TYPE))
     action = F.col("action")
     activated = action == "activated"
     metadata = F.when(

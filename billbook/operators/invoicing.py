@@ -37,7 +37,7 @@ def billing_periods(requests: DataFrame, plans: DataFrame) -> DataFrame:
     days starts a trial (which does not lengthen the period); otherwise the
     subscription is active at once, even unpaid.
     """
-    r = requests.dropDuplicates(["request_id"])
+    r = requests.distinct()
     p = plans.select(
         F.col("id").alias("plan_id"), "billing_cycle", "trial_days"
     ).dropDuplicates(["plan_id"])
@@ -80,6 +80,8 @@ def number_invoices(new: DataFrame, existing: DataFrame) -> DataFrame:
     numbered = ordinal_within(
         with_month, ["_month"], ["created_at", "id"], out="_seq", small_key_count=True
     )
+    # One base per calendar month of the new invoices: bounded by the months
+    # they span, never by the number of invoices.
     return (
         numbered.join(F.broadcast(bases), "_month", "left")
         .withColumn(
@@ -222,7 +224,7 @@ def manual_invoices(
     total = subtotal + tax - discount (may be negative), due after
     ``due_days`` or seven days when it is NULL or 0, with no period or lines.
     """
-    r = requests.dropDuplicates(["request_id"])
+    r = requests.distinct()
     users = t.users.select(F.col("id").alias("user_id")).distinct().withColumn("_user_ok", F.lit(True))
     subs = (
         t.subscriptions.select(F.col("id").alias("subscription_id"))

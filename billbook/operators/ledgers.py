@@ -138,7 +138,7 @@ def history_report(t: BillingTables, actor_id: str | None = None, role: str | No
     h = t.subscription_history
     if role is not None:
         h = scope_rows(h, actor_id, role)
-    h = h.dropDuplicates(["id"])
+    h = h.distinct()
     names = t.small("plans").select("id", "name")
     old = names.select(F.col("id").alias("old_plan_id"), F.col("name").alias("old_plan_name"))
     new = names.select(F.col("id").alias("new_plan_id"), F.col("name").alias("new_plan_name"))
@@ -244,7 +244,7 @@ def invoice_lines(
 
 
 def _distinct_payments(t: BillingTables) -> DataFrame:
-    return t.payments.dropDuplicates(["id"])
+    return t.payments.distinct()
 
 
 def _invoice_refs(t: BillingTables) -> DataFrame:
@@ -259,7 +259,7 @@ def user_payments(t: BillingTables, keys: DataFrame | None = None) -> DataFrame:
     if keys is not None:
         p = p.join(_key_column(keys, "user_id"), "user_id", "left_semi")
     return (
-        p.dropDuplicates(["id"])
+        p.distinct()
         .join(_invoice_refs(t), "invoice_id", "inner")
         .select(*PAYMENT_COLUMNS, "invoice_number", "invoice_total")
         .orderBy(F.desc("created_at"), "id")
@@ -286,7 +286,7 @@ def search_payments(
             F.col("created_at") < F.date_add(F.lit(end_date).cast("date"), 1).cast("timestamp")
         )
     return (
-        p.dropDuplicates(["id"])
+        p.distinct()
         .join(_invoice_refs(t).drop("invoice_total"), "invoice_id", "inner")
         .join(_accounts(t), "user_id", "inner")
         .select(*PAYMENT_COLUMNS, "invoice_number", "user_email", "full_name")
@@ -307,7 +307,7 @@ def payment_details(
     if role is not None:
         p = scope_rows(p, actor_id, role)
     return (
-        p.dropDuplicates(["id"])
+        p.distinct()
         .join(_invoice_refs(t), "invoice_id", "inner")
         .join(_accounts(t), "user_id", "inner")
         .select(*PAYMENT_COLUMNS, "invoice_number", "invoice_total", "user_email", "full_name")
@@ -348,7 +348,7 @@ def recent_payments(t: BillingTables, k: int = 10) -> DataFrame:
         .limit(k)
         .select("id")
     )
-    rows = p.join(F.broadcast(keyed), "id", "left_semi").dropDuplicates(["id"])
+    rows = p.join(F.broadcast(keyed), "id", "left_semi").distinct()
     return (
         rows.join(_invoice_refs(t).drop("invoice_total"), "invoice_id", "inner")
         .join(_accounts(t), "user_id", "inner")

@@ -204,6 +204,78 @@ def unread_counts(t: BillingTables, keys: DataFrame | None = None) -> DataFrame:
     )
 
 
+AGING_BUCKETS = (("not_due", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None))
+
+
+def receivables_aging(t: BillingTables, as_of=None) -> DataFrame:
+    """Outstanding (sent or overdue) invoices by days past due: count and amount per bucket.
+
+    Buckets: not yet due, 1-30, 31-60, 61-90 and over 90 days past the due
+    date on the report day. Every bucket is listed, empty ones with zeros.
+    """
+    today = report_clock(as_of).date()
+    inv = t.invoices.where(F.col("status").isin(*OUTSTANDING_STATUSES))
+    late = F.datediff(F.lit(today), F.col("due_date"))
+    bucket = None
+    for name, low, high in AGING_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (late >= low)
+        if high is not None:
+            cond = cond & (late <= high)
+        bucket = F.when(cond, name) if bucket is None else bucket.when(cond, name)
+    counts = inv.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("total").cast(SUM).alias("amount")
+    )
+    spark = t.spark
+    order = spark.createDataFrame(
+        [(name, i) for i, (name, _, _) in enumerate(AGING_BUCKETS)], "bucket string, _order int"
+    )
+    return (
+        order.join(counts, "bucket", "left")
+        .select(
+            "bucket",
+            F.coalesce("invoices", F.lit(0)).cast("long").alias("invoices"),
+            F.coalesce("amount", F.lit(0)).cast(SUM).alias("amount"),
+            "_order",
+        )
+        .orderBy("_order")
+        .drop("_order")
+    )
+
+
+def revenue_by_plan(t: BillingTables, as_of=None, months: int = 6) -> DataFrame:
+    """Paid revenue per month and current plan of the invoice's subscription.
+
+    Same window and revenue rule as ``monthly_revenue``; invoices without a
+    subscription (or whose plan is gone) are grouped under a NULL plan.
+    Revenue is summed per (month, subscription) first, so only one row per
+    subscription and month reaches the plan lookup.
+    """
+    clock = report_clock(as_of)
+    today = datetime(clock.year, clock.month, clock.day)
+    lower = add_calendar_months(today, -months, clamp=True)
+    inv = t.invoices
+    paid = inv.where((inv.status == "paid") & (inv.paid_at >= _ts(lower)))
+    per_sub = paid.groupBy(F.date_format("paid_at", "yyyy-MM").alias("month"), "subscription_id").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("total").alias("revenue")
+    )
+    plans = t.small("plans").select(F.col("id").alias("plan_id"), F.col("name").alias("plan_name"))
+    sub_plans = (
+        t.subscriptions.select(F.col("id").alias("subscription_id"), "plan_id")
+        .join(plans, "plan_id", "inner")
+    )
+    joined = per_sub.join(sub_plans, "subscription_id", "left")
+    return (
+        joined.groupBy("month", "plan_id", "plan_name")
+        .agg(
+            F.sum("transactions").cast("long").alias("transactions"),
+            F.sum("revenue").cast(SUM).alias("revenue"),
+        )
+        .orderBy(F.desc("month"), F.desc("revenue"), "plan_id")
+    )
+
+
 # Reference SQL (DuckDB) for the reports at the default report clock 2024-01-31 12:00:00 UTC.
 
 ACTIVE_USER_COUNT_SQL = """
@@ -289,3 +361,30 @@ SELECT u.id AS user_id, count(DISTINCT n.id)::BIGINT AS unread_count
 FROM users u LEFT JOIN notifications n ON n.user_id = u.id AND n.is_read = false
 GROUP BY u.id
 """
+
+RECEIVABLES_AGING_SQL = """
+WITH b AS (
+  SELECT CASE WHEN DATE '2024-01-31' - due_date <= 0 THEN 'not_due'
+              WHEN DATE '2024-01-31' - due_date <= 30 THEN '1-30'
+              WHEN DATE '2024-01-31' - due_date <= 60 THEN '31-60'
+              WHEN DATE '2024-01-31' - due_date <= 90 THEN '61-90'
+              ELSE '90+' END AS bucket, total
+  FROM invoices WHERE status IN ('sent', 'overdue')
+), o AS (
+  SELECT * FROM (VALUES ('not_due', 0), ('1-30', 1), ('31-60', 2), ('61-90', 3), ('90+', 4)) v(bucket, ord)
+)
+SELECT o.bucket, count(b.total)::BIGINT AS invoices, coalesce(sum(b.total), 0)::DECIMAL(20,2) AS amount
+FROM o LEFT JOIN b ON b.bucket = o.bucket
+GROUP BY o.bucket, o.ord ORDER BY o.ord
+"""
+
+REVENUE_BY_PLAN_SQL = """
+SELECT strftime(i.paid_at AT TIME ZONE 'UTC', '%Y-%m') AS month, p.id AS plan_id, p.name AS plan_name,
+       count(*)::BIGINT AS transactions, sum(i.total)::DECIMAL(20,2) AS revenue
+FROM invoices i
+LEFT JOIN (SELECT s.id, s.plan_id FROM subscriptions s JOIN plans pp ON pp.id = s.plan_id) s ON s.id = i.subscription_id
+LEFT JOIN plans p ON p.id = s.plan_id
+WHERE i.status = 'paid' AND i.paid_at >= TIMESTAMPTZ '2023-07-31 00:00:00+00'
+GROUP BY 1, 2, 3
+ORDER BY month DESC, revenue DESC, plan_id
+"""

@@ -23,6 +23,8 @@ CASES = [
     (jobs.run_today_revenue, reports.TODAY_REVENUE_SQL, False),
     (jobs.run_overdue_count, reports.OVERDUE_COUNT_SQL, False),
     (jobs.run_unread_counts, reports.UNREAD_COUNTS_SQL, False),
+    (jobs.run_receivables_aging, reports.RECEIVABLES_AGING_SQL, True),
+    (jobs.run_revenue_by_plan, reports.REVENUE_BY_PLAN_SQL, True),
     (jobs.run_list_users, ledgers.LIST_USERS_SQL, False),
     (jobs.run_active_profiles, ledgers.ACTIVE_PROFILES_SQL, False),
     (jobs.run_resolve_accounts, ledgers.RESOLVE_ACCOUNTS_SQL, False),
