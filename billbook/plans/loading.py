@@ -10,8 +10,8 @@ curated tables. The output is deterministic, so a rerun writes the same rows.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,49 +20,55 @@ from billbook.sources.schemas import STORED_TABLES
 from billbook.sources.tables import read_table
 
 
+def _counts(table: str, rows_read: int, kept: int, quarantined: int) -> tuple:
+    return (table, rows_read, rows_read - kept - quarantined, quarantined, kept)
+
+
 def load_billing_tables(
     spark: SparkSession, source: str, dest: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Validate every stored table and return per-table load counts.
 
     With ``dest`` the curated tables are written to ``<dest>/curated/<table>``
-    and rejected rows to ``<dest>/quarantine`` (partitioned by table). The
-    counts satisfy ``rows_read = copies_dropped + rows_quarantined + rows_kept``.
+    and rejected rows to ``<dest>/quarantine/table_name=<table>``. The counts
+    satisfy ``rows_read = copies_dropped + rows_quarantined + rows_kept``.
+
+    The de-duplicated, judged rows of a table are kept (memory and disk) while
+    they are counted and both outputs are written, so each table is
+    de-duplicated once.
     """
-    reports = []
-    quarantined = []
+    rows = []
     for table in STORED_TABLES:
         raw = read_table(spark, source, table, fmt)
         judged = raw.distinct().withColumn("_reason", violation_reason(table))
-        if dest is not None:
-            kept = fill_defaults(judged.where(F.col("_reason").isNull()).drop("_reason"), table)
-            kept.write.mode("overwrite").parquet(os.path.join(dest, "curated", table))
-            quarantined.append(
-                judged.where(F.col("_reason").isNotNull()).select(
-                    F.lit(table).alias("table_name"), "id", F.col("_reason").alias("reason")
-                )
-            )
-        read_count = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        judged_counts = judged.agg(
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"),
-        )
-        counts = read_count.unionByName(judged_counts, allowMissingColumns=True).agg(
-            F.max("rows_read").alias("rows_read"),
-            F.max("distinct_rows").alias("distinct_rows"),
-            F.max("rows_quarantined").alias("rows_quarantined"),
-        )
-        reports.append(
-            counts.select(
-                F.lit(table).alias("table_name"),
-                F.col("rows_read").cast("long").alias("rows_read"),
-                (F.col("rows_read") - F.col("distinct_rows")).cast("long").alias("copies_dropped"),
-                F.col("rows_quarantined").cast("long").alias("rows_quarantined"),
-                (F.col("distinct_rows") - F.col("rows_quarantined")).cast("long").alias("rows_kept"),
-            )
-        )
-    if dest is not None and quarantined:
-        reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").partitionBy("table_name").parquet(
-            os.path.join(dest, "quarantine")
-        )
-    return reduce(DataFrame.unionByName, reports)
+        rows_read = raw.count()
+        if dest is None:
+            c = judged.agg(
+                F.count(F.lit(1)).alias("n"), F.count_if(F.col("_reason").isNotNull()).alias("q")
+            ).first()
+            rows.append(_counts(table, rows_read, c["n"] - c["q"], c["q"]))
+            continue
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # One aggregate fills the cache and gives the counts; both writes read the cache.
+            c = judged.agg(
+                F.count(F.lit(1)).alias("n"), F.count_if(F.col("_reason").isNotNull()).alias("q")
+            ).first()
+            curated = os.path.join(dest, "curated", table)
+            quarantine = os.path.join(dest, "quarantine", f"table_name={table}")
+            fill_defaults(judged.where(F.col("_reason").isNull()).drop("_reason"), table).write.mode(
+                "overwrite"
+            ).parquet(curated)
+            judged.where(F.col("_reason").isNotNull()).select(
+                "id", F.col("_reason").alias("reason")
+            ).write.mode("overwrite").parquet(quarantine)
+        finally:
+            judged.unpersist()
+        rows.append(_counts(table, rows_read, c["n"] - c["q"], c["q"]))
+    schema = "table_name string, rows_read long, copies_dropped long, rows_quarantined long, rows_kept long"
+    return spark.createDataFrame(rows, schema)
+
+
+def read_quarantine(spark: SparkSession, dest: str) -> DataFrame:
+    """Quarantined rows of every table: ``table_name, id, reason``."""
+    return spark.read.parquet(os.path.join(dest, "quarantine")).select("table_name", "id", "reason")

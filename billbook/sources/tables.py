@@ -47,7 +47,7 @@ class BillingTables:
     fmt: str = "parquet"
     overrides: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
-    _small: dict[str, bool] = field(default_factory=dict, repr=False)
+    _small: dict[tuple[str, int], bool] = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in ALL_SCHEMAS:
@@ -68,7 +68,7 @@ class BillingTables:
         merged = {**self.overrides, **frames}
         bundle = BillingTables(self.spark, self.source, self.fmt, merged)
         bundle._cache.update(self._cache)
-        bundle._small.update({k: v for k, v in self._small.items() if k not in frames})
+        bundle._small.update({k: v for k, v in self._small.items() if k[0] not in frames})
         return bundle
 
     def small(self, name: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -78,16 +78,22 @@ class BillingTables:
         that is larger is returned unmarked so the planner picks the join.
         """
         df = self.table(name)
-        if name not in self._small:
+        return F.broadcast(df) if self.is_small(name, limit) else df
+
+    def is_small(self, name: str, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+        """Whether the table has at most ``limit`` rows (checked once, then remembered)."""
+        df = self.table(name)
+        local = (name, limit)
+        if local not in self._small:
             stored = name not in self.overrides and self.source is not None
             key = (self.source or "", self.fmt, name, limit)
             if stored and key in _SIZE_CHECKS:
-                self._small[name] = _SIZE_CHECKS[key]
+                self._small[local] = _SIZE_CHECKS[key]
             else:
-                self._small[name] = df.limit(limit + 1).count() <= limit
+                self._small[local] = df.limit(limit + 1).count() <= limit
                 if stored:
-                    _SIZE_CHECKS[key] = self._small[name]
-        return F.broadcast(df) if self._small[name] else df
+                    _SIZE_CHECKS[key] = self._small[local]
+        return self._small[local]
 
 
 def load_tables(spark: SparkSession, source: str, fmt: str = "parquet") -> BillingTables:

@@ -76,8 +76,8 @@ def test_email_pattern(spark):
         ("a@@b.c", False),
         ("a@b.co\n", False),
         ("a b@c.de", False),
-        ("a@b.c ", False),
-        ("﻿a@b.co", False),
+        ("a@b.c\u00a0", False),
+        ("\ufeffa@b.co", False),
         (" a@b.co", False),
         ("Upper.Case@Example.COM", True),
         ("", False),

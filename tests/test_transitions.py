@@ -18,7 +18,7 @@ from tests.conftest import data_root
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 # White space as the sign-up pattern sees it: ASCII spaces, Unicode separators, U+FEFF.
-WS = "\t\n\x0b\x0c\r    -     　﻿"
+WS = "\t\n\x0b\x0c\r \u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
 EMAIL = re.compile(f"[^{WS}@]+@[^{WS}@]+\\.[^{WS}@]+")
 
 
@@ -201,3 +201,19 @@ def test_repartitioning_requests_changes_nothing(spark, sf_mid):
     a = {tuple(r) for r in payments.admit_payments(t, reqs).result.collect()}
     b = {tuple(r) for r in payments.admit_payments(t, reqs.repartition(3, "ts")).result.collect()}
     assert a == b
+
+
+def test_replay_summary_accounts_for_every_request(spark, sf_mid):
+    from billbook.plans.replay import replay_request_log
+
+    t = jobs.tables_for(spark, sf_mid)
+    summary = rows(replay_request_log(t).result)
+    totals, accepted = {}, {}
+    for r in summary:
+        totals[r["log"]] = totals.get(r["log"], 0) + r["requests"]
+        if r["outcome"] == "accepted":
+            accepted[r["log"]] = accepted.get(r["log"], 0) + r["requests"]
+    for log in ("registrations", "payment_requests", "payment_decisions", "subscription_requests"):
+        assert totals[log] == t.table(log).select("request_id").distinct().count()
+    assert accepted["registrations"] == jobs.run_register_users(spark, sf_mid).where("reason is null").count()
+    assert accepted["payment_requests"] == jobs.run_admit_payments(spark, sf_mid).where("reason is null").count()
