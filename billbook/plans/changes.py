@@ -132,10 +132,13 @@ def write_changes(
     changes: dict[str, DataFrame],
     deletes: dict[str, DataFrame] | None,
     dest: str,
+    fmt: str = "parquet",
 ) -> tuple[TableVersions, DataFrame]:
     """Write every changed table as a new version below ``dest`` and return the versions and counts.
 
     Unchanged tables keep their current folder. The manifest is written last.
+    ``fmt`` is ``parquet`` (the default, readable by ``TableVersions.tables``)
+    or ``json`` for export.
     """
     deletes = deletes or {}
     paths = dict(base.paths)
@@ -148,7 +151,7 @@ def write_changes(
         removed = deletes.get(name)
         new = apply_changes(old, upserts, removed)
         path = os.path.join(dest, name)
-        new.write.mode("overwrite").parquet(path)
+        new.write.mode("overwrite").format(fmt).save(path)
         paths[name] = path
         counts.append(change_counts(name, old, upserts, removed))
     versions = TableVersions(paths)
@@ -163,3 +166,20 @@ def write_changes(
             [], "table_name string, rows_before long, inserted long, updated long, deleted long, rows_after long"
         )
     return versions, report
+
+
+def write_outcome(
+    t: BillingTables, base: TableVersions, outcome, dest: str, fmt: str = "parquet"
+) -> tuple[TableVersions, DataFrame]:
+    """Write a transition's outcome: changed tables as new versions, and every request's result.
+
+    The per-request results (accepted and rejected, with reasons) go to
+    ``<dest>/results``; rows that are not stored tables (for example
+    ``rejected`` lists) go to ``<dest>/<name>``.
+    """
+    stored = {k: v for k, v in outcome.changes.items() if k in STORED_TABLES}
+    extra = {k: v for k, v in outcome.changes.items() if k not in STORED_TABLES}
+    outcome.result.write.mode("overwrite").format(fmt).save(os.path.join(dest, "results"))
+    for name, rows in extra.items():
+        rows.write.mode("overwrite").format(fmt).save(os.path.join(dest, name))
+    return write_changes(t, base, stored, outcome.deleted, dest, fmt)
