@@ -168,3 +168,25 @@ def test_change_counts_replace_copies(spark):
     r = change_counts("t", old, up, gone).collect()[0]
     assert (r.rows_before, r.inserted, r.updated, r.deleted, r.rows_after) == (4, 1, 1, 1, 3)
     assert sorted(map(tuple, apply_changes(old, up, gone).collect())) == [("a", 9), ("b", 2), ("d", 4)]
+
+
+def test_backfill_resumes_and_renews_once_per_day(spark, t, scratch_dir):
+    from billbook.plans.daily_run import daily_billing_backfill
+
+    source = f"{scratch_dir}/source"
+    for name in S.STORED_TABLES:
+        t.table(name).write.parquet(f"{source}/{name}.parquet")
+    # Stop after two days, then resume over the whole range into the same folder.
+    daily_billing_backfill(spark, source, f"{scratch_dir}/resumed", "2024-01-01", "2024-01-02")
+    marker = spark.read.parquet(f"{scratch_dir}/resumed/day=2024-01-01/renewed").count()
+    resumed = daily_billing_backfill(spark, source, f"{scratch_dir}/resumed", "2024-01-01", "2024-01-05")
+    fresh = daily_billing_backfill(spark, source, f"{scratch_dir}/fresh", "2024-01-01", "2024-01-05")
+    assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
+    assert spark.read.parquet(f"{scratch_dir}/resumed/day=2024-01-01/renewed").count() == marker
+    got = {r["id"]: r for r in fresh.collect()}
+    # Ended Nov 22: renewed on Jan 1 (to Dec 22) and Jan 2 (to Jan 22), then no longer due.
+    assert got["renew-70-behind"]["renewals"] == 2
+    assert got["renew-70-behind"]["current_period_end"] == D(2024, 1, 22)
+    # The forever plan is not due before Jan 31, so it is not renewed in this range.
+    assert got["forever-due"]["renewals"] == 0
+    assert got["expire-active"]["status"] == "active"
