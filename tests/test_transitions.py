@@ -217,3 +217,73 @@ def test_replay_summary_accounts_for_every_request(spark, sf_mid):
         assert totals[log] == t.table(log).select("request_id").distinct().count()
     assert accepted["registrations"] == jobs.run_register_users(spark, sf_mid).where("reason is null").count()
     assert accepted["payment_requests"] == jobs.run_admit_payments(spark, sf_mid).where("reason is null").count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_mixed_requests_setwise_equals_ordered_replay(spark, folder):
+    from billbook.streaming.subscriptions import replay_subscription_requests
+
+    src = os.path.join(data_root(), folder)
+    t = jobs.tables_for(spark, src)
+    a = {r["request_id"]: tuple(r.values()) for r in rows(judge_subscription_requests(t, t.subscription_requests))}
+    b = {r["request_id"]: tuple(r.values()) for r in rows(replay_subscription_requests(t, t.subscription_requests))}
+    assert a == b
+
+
+def test_mixed_requests_on_built_rows(spark):
+    import datetime as dt
+    import hashlib
+    from decimal import Decimal
+
+    from billbook.sources import schemas as S
+    from billbook.sources.tables import BillingTables
+    from billbook.streaming.subscriptions import replay_subscription_requests
+
+    def row(schema, **v):
+        return tuple(v.get(f.name) for f in schema.fields)
+
+    def created(request_id):
+        d = hashlib.md5(f"subscribe|subscriptions|{request_id}".encode()).hexdigest()
+        return f"{d[:8]}-{d[8:12]}-{d[12:16]}-{d[16:20]}-{d[20:32]}"
+
+    t0 = dt.datetime(2024, 1, 1)
+    plans = [row(S.PLANS, id=p, name=p, slug=p, price=Decimal(pr), billing_cycle="monthly", trial_days=td,
+                 is_active=act) for p, pr, td, act in
+             [("a", "10", 0, True), ("b", "20", 7, True), ("old", "5", 0, False)]]
+    subs = [row(S.SUBSCRIPTIONS, id=i, user_id=u, plan_id=p, status=st, current_period_start=dt.date(2024, 1, 1),
+                current_period_end=dt.date(2024, 2, 1), started_at=t0 + dt.timedelta(hours=h))
+            for i, u, p, st, h in [("s1", "busy", "a", "active", 1), ("s2", "busy", "old", "trial", 2),
+                                   ("s3", "ghost", "gone", "active", 1), ("s4", "other", "b", "expired", 1)]]
+    reqs = []
+
+    def add(rid, minute, kind, user, plan=None, sub=None, actor=None, role="user"):
+        reqs.append((rid, t0 + dt.timedelta(days=1, minutes=minute), kind, user, plan, sub, actor or user, role))
+
+    # The busy account: quotes and changes around cancellations of both stored subscriptions.
+    for i in range(40):
+        add(f"q{i:02d}", i, "preview_change", "busy", ["a", "b", None, "old"][i % 4])
+        add(f"c{i:02d}", i, "change_plan", "busy", ["b", "a", "b", "zzz"][i % 4])
+    add("x1", 41, "cancel", "busy", sub="s1", actor="admin-1", role="admin")
+    add("x2", 42, "cancel", "busy", sub="s2", actor="someone-else")
+    add("x3", 43, "cancel", "busy", sub="s2")
+    add("x4", 43, "subscribe", "busy", "b")
+    add("x5", 44, "subscribe", "busy", "a")
+    add("x6", 45, "change_plan", "busy", "a")
+    add("x7", 46, "cancel", "busy", sub=None, role="finance")
+    add("x8", 47, "refund", "busy")
+    # An account that cancels the subscription it just created, then subscribes again.
+    add("y1", 1, "subscribe", "quiet", "a")
+    add("y2", 2, "cancel", "quiet", sub=created("y1"))
+    add("y3", 3, "subscribe", "quiet", "b")
+    add("y4", 4, "change_plan", "quiet", "a")
+    t = BillingTables(spark, None, "parquet", {
+        "plans": spark.createDataFrame(plans, S.PLANS),
+        "subscriptions": spark.createDataFrame(subs, S.SUBSCRIPTIONS),
+    })
+    log = spark.createDataFrame(reqs + reqs[:5], S.SUBSCRIPTION_REQUESTS)
+    a = {r["request_id"]: tuple(r.values()) for r in rows(judge_subscription_requests(t, log))}
+    b = {r["request_id"]: tuple(r.values()) for r in rows(replay_subscription_requests(t, log))}
+    assert a == b
+    assert a["x8"][2] == "unknown_kind" and a["x4"][2] is None and a["x5"][2] == "already_subscribed"
+    # The quiet account cancels the subscription it created, so it may subscribe again.
+    assert (a["y1"][2], a["y2"][2], a["y3"][2]) == (None, None, None)
