@@ -98,6 +98,10 @@ def run_revenue_by_plan(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -
     return reports.revenue_by_plan(tables_for(spark, source), as_of)
 
 
+def run_churn_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return reports.churn_by_month(tables_for(spark, source))
+
+
 def run_unread_counts(spark: SparkSession, source: str) -> DataFrame:
     return reports.unread_counts(tables_for(spark, source))
 

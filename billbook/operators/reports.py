@@ -276,6 +276,36 @@ def revenue_by_plan(t: BillingTables, as_of=None, months: int = 6) -> DataFrame:
     )
 
 
+CHURN_ACTIONS = ("created", "renewed", "cancelled", "expired")
+
+
+def churn_by_month(t: BillingTables) -> DataFrame:
+    """Subscription flow per calendar month from the lifecycle log.
+
+    Per ``yyyy-MM`` of the event time: new subscriptions (``created``),
+    renewals, cancellations, expiries and churned (cancelled plus expired).
+    Copies of a history row count once. One aggregate with conditional counts,
+    partial per task before the shuffle on the month.
+    """
+    h = t.subscription_history.select("id", "action", "created_at").where(
+        F.col("action").isin(*CHURN_ACTIONS) & F.col("created_at").isNotNull()
+    ).distinct()
+    month = F.date_format("created_at", "yyyy-MM").alias("month")
+
+    def n(action):
+        return F.count_if(F.col("action") == action)
+
+    return (
+        h.groupBy(month)
+        .agg(
+            n("created").alias("created"), n("renewed").alias("renewed"),
+            n("cancelled").alias("cancelled"), n("expired").alias("expired"),
+        )
+        .withColumn("churned", F.col("cancelled") + F.col("expired"))
+        .orderBy(F.desc("month"))
+    )
+
+
 # Reference SQL (DuckDB) for the reports at the default report clock 2024-01-31 12:00:00 UTC.
 
 ACTIVE_USER_COUNT_SQL = """
@@ -388,3 +418,16 @@ WHERE i.status = 'paid' AND i.paid_at >= TIMESTAMPTZ '2023-07-31 00:00:00+00'
 GROUP BY 1, 2, 3
 ORDER BY month DESC, revenue DESC, plan_id
 """
+
+CHURN_BY_MONTH_SQL = """
+SELECT strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       count(*) FILTER (WHERE action = 'created')::BIGINT AS created,
+       count(*) FILTER (WHERE action = 'renewed')::BIGINT AS renewed,
+       count(*) FILTER (WHERE action = 'cancelled')::BIGINT AS cancelled,
+       count(*) FILTER (WHERE action = 'expired')::BIGINT AS expired,
+       count(*) FILTER (WHERE action IN ('cancelled', 'expired'))::BIGINT AS churned
+FROM (SELECT DISTINCT id, action, created_at FROM subscription_history
+      WHERE action IN ('created', 'renewed', 'cancelled', 'expired') AND created_at IS NOT NULL)
+GROUP BY 1
+ORDER BY month DESC
+"""

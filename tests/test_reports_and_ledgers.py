@@ -25,6 +25,7 @@ CASES = [
     (jobs.run_unread_counts, reports.UNREAD_COUNTS_SQL, False),
     (jobs.run_receivables_aging, reports.RECEIVABLES_AGING_SQL, True),
     (jobs.run_revenue_by_plan, reports.REVENUE_BY_PLAN_SQL, True),
+    (jobs.run_churn_by_month, reports.CHURN_BY_MONTH_SQL, True),
     (jobs.run_list_users, ledgers.LIST_USERS_SQL, False),
     (jobs.run_active_profiles, ledgers.ACTIVE_PROFILES_SQL, False),
     (jobs.run_resolve_accounts, ledgers.RESOLVE_ACCOUNTS_SQL, False),
