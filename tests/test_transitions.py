@@ -287,3 +287,49 @@ def test_mixed_requests_on_built_rows(spark):
     assert a["x8"][2] == "unknown_kind" and a["x4"][2] is None and a["x5"][2] == "already_subscribed"
     # The quiet account cancels the subscription it created, so it may subscribe again.
     assert (a["y1"][2], a["y2"][2], a["y3"][2]) == (None, None, None)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_admissions_with_interleaved_decisions_match_replay(spark, folder):
+    src = os.path.join(data_root(), folder)
+    t = jobs.tables_for(spark, src)
+    stored = rows(t.payments)
+    status = {p["id"]: p["payment_status"] for p in stored}
+    payment_invoice = {p["id"]: p["invoice_id"] for p in stored}
+    invoices = {i["id"]: dict(i) for i in rows(t.invoices)}
+    admitted_open = set()
+    events = [("decision", r) for r in rows(t.payment_decisions)] + [("admission", r) for r in rows(t.payment_requests)]
+    seen, expected = set(), {}
+    for kind, r in sorted(events, key=lambda e: (e[1]["ts"], e[1]["request_id"])):
+        if r["request_id"] in seen:
+            continue
+        seen.add(r["request_id"])
+        if kind == "decision":
+            pid, action = r["payment_id"], r["action"]
+            if pid in status and status[pid] in ("pending", "processing") and action in (None, "approve", "reject"):
+                status[pid] = "failed" if action == "reject" else "completed"
+                if action != "reject" and payment_invoice[pid] in invoices:
+                    invoices[payment_invoice[pid]]["status"] = "paid"
+            continue
+        i = invoices.get(r["invoice_id"])
+        open_ = r["invoice_id"] in admitted_open or any(
+            st in ("pending", "processing") and payment_invoice[p] == r["invoice_id"] for p, st in status.items()
+        )
+        if r["user_id"] is None or r["invoice_id"] is None or r["payment_method"] is None:
+            reason = "missing_field"
+        elif r["payment_method"] not in ("bank_transfer", "credit_card", "e_wallet", "qris"):
+            reason = "invalid_method"
+        elif i is None or i["user_id"] != r["user_id"]:
+            reason = "unknown_invoice"
+        elif i["status"] == "paid":
+            reason = "already_paid"
+        elif i["status"] == "cancelled":
+            reason = "invoice_cancelled"
+        elif open_:
+            reason = "open_payment"
+        else:
+            reason = None
+            admitted_open.add(r["invoice_id"])
+        expected[r["request_id"]] = reason
+    out = payments.admit_payments(t, t.payment_requests, decisions=t.payment_decisions).result
+    assert {r["request_id"]: r["reason"] for r in rows(out)} == expected
