@@ -87,13 +87,21 @@ def change_counts(
 
 @dataclass
 class TableVersions:
-    """Folder of the current version of each stored table."""
+    """Folders holding the current version of each stored table.
 
-    paths: dict[str, str]
+    A table is one folder, or a list of folders whose union is the table (a
+    base plus appended deltas), so appending rows never rewrites old ones.
+    """
+
+    paths: dict[str, str | list[str]]
+
+    def folders(self, name: str) -> list[str]:
+        path = self.paths[name]
+        return list(path) if isinstance(path, (list, tuple)) else [path]
 
     def tables(self, spark: SparkSession) -> BillingTables:
         frames = {
-            name: spark.read.schema(STORED_TABLES[name]).parquet(path) for name, path in self.paths.items()
+            name: spark.read.schema(STORED_TABLES[name]).parquet(*self.folders(name)) for name in self.paths
         }
         return BillingTables(spark, None, "parquet", frames)
 
@@ -133,10 +141,13 @@ def write_changes(
     deletes: dict[str, DataFrame] | None,
     dest: str,
     fmt: str = "parquet",
+    appends: frozenset[str] | set[str] = frozenset(),
 ) -> tuple[TableVersions, DataFrame]:
     """Write every changed table as a new version below ``dest`` and return the versions and counts.
 
-    Unchanged tables keep their current folder. The manifest is written last.
+    Unchanged tables keep their current folders. Tables named in ``appends``
+    only gain new rows (new ids), so only those rows are written, as a delta
+    folder added to the table's folders. The manifest is written last.
     ``fmt`` is ``parquet`` (the default, readable by ``TableVersions.tables``)
     or ``json`` for export.
     """
@@ -149,10 +160,13 @@ def write_changes(
         old = t.table(name)
         upserts = changes.get(name)
         removed = deletes.get(name)
-        new = apply_changes(old, upserts, removed)
         path = os.path.join(dest, name)
-        new.write.mode("overwrite").format(fmt).save(path)
-        paths[name] = path
+        if name in appends and removed is None and fmt == "parquet":
+            upserts.select(*old.columns).write.mode("overwrite").parquet(path)
+            paths[name] = base.folders(name) + [path]
+        else:
+            apply_changes(old, upserts, removed).write.mode("overwrite").format(fmt).save(path)
+            paths[name] = path
         counts.append(change_counts(name, old, upserts, removed))
     versions = TableVersions(paths)
     versions.save(dest)

@@ -190,3 +190,11 @@ def test_backfill_resumes_and_renews_once_per_day(spark, t, scratch_dir):
     # The forever plan is not due before Jan 31, so it is not renewed in this range.
     assert got["forever-due"]["renewals"] == 0
     assert got["expire-active"]["status"] == "active"
+    # Append-only tables grow by one delta folder per day instead of being rewritten.
+    from billbook.plans.changes import TableVersions
+
+    last = TableVersions.load(spark, f"{scratch_dir}/fresh/day=2024-01-05")
+    assert len(last.folders("notifications")) == 6
+    assert len(last.folders("subscriptions")) == 1
+    notes = last.tables(spark).notifications
+    assert notes.count() == notes.select("id").distinct().count()
