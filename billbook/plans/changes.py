@@ -103,7 +103,8 @@ class TableVersions:
         frames = {
             name: spark.read.schema(STORED_TABLES[name]).parquet(*self.folders(name)) for name in self.paths
         }
-        return BillingTables(spark, None, "parquet", frames)
+        origins = {name: tuple(self.folders(name)) for name in self.paths}
+        return BillingTables(spark, None, "parquet", frames, origins)
 
     def save(self, folder: str) -> None:
         write_text(folder, MANIFEST, json.dumps(self.paths, sort_keys=True))

@@ -46,6 +46,7 @@ class BillingTables:
     source: str | None = None
     fmt: str = "parquet"
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    origins: dict[str, tuple[str, ...]] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _small: dict[tuple[str, int], bool] = field(default_factory=dict, repr=False)
 
@@ -66,7 +67,8 @@ class BillingTables:
     def replace(self, **frames: DataFrame) -> "BillingTables":
         """A new bundle where the named tables are replaced by the given frames."""
         merged = {**self.overrides, **frames}
-        bundle = BillingTables(self.spark, self.source, self.fmt, merged)
+        origins = {k: v for k, v in self.origins.items() if k not in frames}
+        bundle = BillingTables(self.spark, self.source, self.fmt, merged, origins)
         bundle._cache.update(self._cache)
         bundle._small.update({k: v for k, v in self._small.items() if k[0] not in frames})
         return bundle
@@ -85,8 +87,11 @@ class BillingTables:
         df = self.table(name)
         local = (name, limit)
         if local not in self._small:
-            stored = name not in self.overrides and self.source is not None
-            key = (self.source or "", self.fmt, name, limit)
+            if name in self.origins:
+                stored, where = True, "|".join(self.origins[name])
+            else:
+                stored, where = name not in self.overrides and self.source is not None, self.source or ""
+            key = (where, self.fmt, name, limit)
             if stored and key in _SIZE_CHECKS:
                 self._small[local] = _SIZE_CHECKS[key]
             else:
