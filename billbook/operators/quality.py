@@ -134,6 +134,17 @@ def fill_defaults(df: DataFrame, table: str) -> DataFrame:
     )
 
 
+def conform_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split one table's rows into conforming rows (defaults filled) and rejected rows.
+
+    Rejected rows are ``id, reason`` with the first broken rule.
+    """
+    judged = df.withColumn("_reason", violation_reason(table))
+    valid = fill_defaults(judged.where(F.col("_reason").isNull()).drop("_reason"), table)
+    rejected = judged.where(F.col("_reason").isNotNull()).select("id", F.col("_reason").alias("reason"))
+    return valid, rejected
+
+
 def conform_rows(t: BillingTables) -> DataFrame:
     """Every stored row breaking its table's rules, with the first broken rule.
 

@@ -128,3 +128,21 @@ def test_mark_read_and_mark_all_read(spark):
     accounts = spark.createDataFrame([("u1",), ("u2",)], "user_id string")
     all_read = inbox.mark_all_read(notes, accounts)
     assert sorted(r["id"] for r in all_read.result.collect()) == ["n1"]
+
+
+def test_conform_table_fills_defaults_and_rejects(spark):
+    from billbook.operators.quality import conform_table
+
+    # Made-up accounts for the test.
+    users = spark.createDataFrame(
+        [row(S.USERS, id="u1", email="a@example.com"),
+         row(S.USERS, id="u2", email=None),
+         row(S.USERS, id="u3", email="b@example.com", role="Admin"),
+         row(S.USERS, id="u4", email="c@example.com", full_name="x" * 101)],
+        S.USERS,
+    )
+    valid, rejected = conform_table(users, "users")
+    assert [(r.id, r.role, r.status) for r in valid.collect()] == [("u1", "user", "active")]
+    assert sorted(map(tuple, rejected.collect())) == [
+        ("u2", "null:email"), ("u3", "enum:role"), ("u4", "length:full_name")
+    ]
