@@ -216,7 +216,8 @@ def test_replay_summary_accounts_for_every_request(spark, sf_mid):
     for log in ("registrations", "payment_requests", "payment_decisions", "subscription_requests"):
         assert totals[log] == t.table(log).select("request_id").distinct().count()
     assert accepted["registrations"] == jobs.run_register_users(spark, sf_mid).where("reason is null").count()
-    assert accepted["payment_requests"] == jobs.run_admit_payments(spark, sf_mid).where("reason is null").count()
+    interleaved = payments.admit_payments(t, t.payment_requests, decisions=t.payment_decisions).result
+    assert accepted["payment_requests"] == interleaved.where("reason is null").count()
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
