@@ -198,7 +198,7 @@ def redact_personal_data(
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     clean = F.aggregate("_entities", start, replace, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
     hit = F.col("_entities").isNotNull()
-    columns = {text_column: F.when(hit, clean).otherwise(text)}
+    done = joined.withColumn(text_column, F.when(hit, clean).otherwise(text))
     if length_column in documents.columns:
-        columns[length_column] = F.when(hit, F.length(clean)).otherwise(F.col(length_column))
-    return joined.select(*[columns.get(name, joined[name]).alias(name) for name in documents.columns])
+        done = done.withColumn(length_column, F.when(hit, F.length(text_column)).otherwise(F.col(length_column)))
+    return done.select(*documents.columns)

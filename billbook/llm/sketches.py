@@ -114,7 +114,8 @@ def likeness(one: Column, other: Column) -> Column:
     unequal = F.aggregate(F.zip_with(one, other, unequal_bins), F.lit(0), lambda total, n: total + n)
     chance = 2.0**-BITS
     share = F.greatest((1 - unequal / BINS - chance) / (1 - chance), F.lit(0.0))
-    return F.coalesce(share, (one.isNull() & other.isNull()).cast("double"))
+    both = one.isNotNull() & other.isNotNull()
+    return F.when(both, share).otherwise((one.isNull() & other.isNull()).cast("double"))
 
 
 def _with_next(documents: DataFrame) -> DataFrame:

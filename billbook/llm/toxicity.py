@@ -159,9 +159,10 @@ def fit_toxicity(texts: list[tuple[bytes, int]]) -> ToxicityModel:
     ordinary, toxic = _dictionaries([t for t, y in normal if y], [t for t, y in normal if not y])
     tools = compressor(ordinary), compressor(toxic)
     rest = texts[::3]
-    x = np.array([features(text, *tools) for text, _ in rest]).reshape(len(rest), -1)
-    y = np.array([float(label) for _, label in rest])
-    weights = _calibrate(x, y) if len(rest) else np.zeros(4)
+    if not rest:
+        return ToxicityModel(ordinary, toxic, (0.0,) * 4)
+    x = np.array([features(text, *tools) for text, _ in rest])
+    weights = _calibrate(x, np.array([float(label) for _, label in rest]))
     return ToxicityModel(ordinary, toxic, tuple(weights.tolist()))
 
 
