@@ -28,6 +28,8 @@ SAMPLE_TEXT_BYTES = 64 << 10
 """Longer texts are classified like any other, but not used for fitting."""
 EXCERPT_CHARACTERS = 40
 MAX_WRONGLY_REJECTED = 0.001
+SURE_ENOUGH = 0.4
+"""A best score from which no text is rejected, however the calibration turns out."""
 UNKNOWN = "und"
 BLOCK_CHARACTERS = 1 << 20
 
@@ -109,7 +111,7 @@ def fit_language(texts: list[tuple[str, str]], epochs: int = 20, batch: int = 64
             embeddings -= step * x.T @ used
     table = (embeddings @ layer * SPREAD).astype(np.float64)
     scores = np.sort([_softmax(mean @ table + offset).max() for mean in kept_back])
-    threshold = float(scores[int(len(scores) * MAX_WRONGLY_REJECTED)]) if len(scores) else 0.0
+    threshold = min(float(scores[int(len(scores) * MAX_WRONGLY_REJECTED)]), SURE_ENOUGH) if len(scores) else 0.0
     return LanguageModel(languages, table, offset.astype(np.float64), threshold)
 
 
