@@ -99,13 +99,24 @@ def is_valid_email(email: Column) -> Column:
     return F.coalesce(email.rlike(EMAIL_PATTERN), F.lit(False))
 
 
+def parsed_json(text: Column) -> Column:
+    """The document as a variant, NULL if the text is anything but one whole JSON document.
+
+    The parser stops at the end of the first document. A text is whole only if it
+    still parses as the one entry of a list and as the one value of an object.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+
+
 def feature_enabled(features_json: Column, feature: Column | str) -> Column:
     """True unless the top-level key is absent or holds boolean ``false``.
 
     NULL or malformed documents count as ``{}``. JSON null, 0, "" and "false"
     all enable the feature.
     """
-    doc = F.try_parse_json(features_json)
+    doc = parsed_json(features_json)
     if isinstance(feature, Column):
         path = F.concat(F.lit("$['"), feature, F.lit("']"))
     else:
@@ -116,7 +127,7 @@ def feature_enabled(features_json: Column, feature: Column | str) -> Column:
 
 def json_integer(json_text: Column, key: str) -> Column:
     """Top-level ``key`` when it holds a JSON integer, else NULL (null, absent, other types)."""
-    value = F.try_variant_get(F.try_parse_json(json_text), f"$['{key}']", "variant")
+    value = F.try_variant_get(parsed_json(json_text), f"$['{key}']", "variant")
     kind = F.schema_of_variant(value)
     return F.when(
         kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
@@ -126,7 +137,7 @@ def json_integer(json_text: Column, key: str) -> Column:
 
 def json_string(json_text: Column, key: str) -> Column:
     """Top-level ``key`` of a JSON document as text, NULL when unreadable or absent."""
-    return F.try_variant_get(F.try_parse_json(json_text), f"$['{key}']", "string")
+    return F.try_variant_get(parsed_json(json_text), f"$['{key}']", "string")
 
 
 def new_id(*parts) -> Column:

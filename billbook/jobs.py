@@ -102,6 +102,10 @@ def run_churn_by_month(spark: SparkSession, source: str) -> DataFrame:
     return reports.churn_by_month(tables_for(spark, source))
 
 
+def run_payment_retry_outcomes(spark: SparkSession, source: str) -> DataFrame:
+    return reports.payment_retry_outcomes(tables_for(spark, source))
+
+
 def run_unread_counts(spark: SparkSession, source: str) -> DataFrame:
     return reports.unread_counts(tables_for(spark, source))
 

@@ -58,12 +58,16 @@ def invoice_month(created_at) -> F.Column:
     return F.date_format(created_at, "yyyyMM")
 
 
+MAX_NUMBER_DIGITS = 18
+
+
 def number_invoices(new: DataFrame, existing: DataFrame) -> DataFrame:
     """Assign gap-free invoice numbers to ``new`` (``id``, ``created_at``).
 
     Per month, numbering continues from the largest numeric suffix among
     existing numbers with exactly that month's prefix (0 if none), in
     ``(created_at, id)`` order. Numbers are padded to four digits, never cut.
+    Stored suffixes too long for a running number are ignored.
     Returns ``new`` plus ``invoice_number``.
     """
     with_month = new.withColumn("_month", invoice_month(F.col("created_at")))
@@ -75,7 +79,7 @@ def number_invoices(new: DataFrame, existing: DataFrame) -> DataFrame:
         .where(F.col("_suffix") != "")
         .join(months, "_month", "left_semi")
         .groupBy("_month")
-        .agg(F.max(F.col("_suffix").cast("decimal(38,0)")).alias("_base"))
+        .agg(F.max(F.when(F.length("_suffix") <= MAX_NUMBER_DIGITS, F.col("_suffix")).cast("long")).alias("_base"))
     )
     numbered = ordinal_within(
         with_month, ["_month"], ["created_at", "id"], out="_seq", small_key_count=True

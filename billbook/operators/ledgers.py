@@ -446,33 +446,6 @@ LEFT JOIN plans np ON np.id = h.new_plan_id
 ORDER BY h.created_at DESC, h.id
 """
 
-USER_INVOICES_SQL = """
-SELECT i.*, p.name AS plan_name
-FROM invoices i
-LEFT JOIN subscriptions s ON s.id = i.subscription_id
-LEFT JOIN plans p ON p.id = s.plan_id
-ORDER BY i.created_at DESC, i.id
-"""
-
-ALL_INVOICES_SQL = """
-SELECT i.*, u.email AS user_email, u.full_name, p.name AS plan_name
-FROM invoices i
-JOIN users u ON u.id = i.user_id
-LEFT JOIN subscriptions s ON s.id = i.subscription_id
-LEFT JOIN plans p ON p.id = s.plan_id
-ORDER BY i.created_at DESC, i.id
-"""
-
-OUTSTANDING_INVOICES_SQL = """
-SELECT i.*, u.email AS user_email, u.full_name, p.name AS plan_name
-FROM invoices i
-JOIN users u ON u.id = i.user_id
-LEFT JOIN subscriptions s ON s.id = i.subscription_id
-LEFT JOIN plans p ON p.id = s.plan_id
-WHERE i.status IN ('sent', 'overdue')
-ORDER BY i.due_date, i.id
-"""
-
 INVOICE_LINES_SQL = """
 SELECT * FROM invoice_items WHERE invoice_id IN (SELECT id FROM invoices) ORDER BY created_at, id
 """

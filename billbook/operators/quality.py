@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billbook.functions.billing import SUM
+from billbook.functions.billing import SUM, parsed_json
 from billbook.sources.schemas import STORED_TABLES
 from billbook.sources.tables import BillingTables
 
@@ -114,7 +114,7 @@ def violation_reason(table: str) -> Column:
     for c in _in_table_order(table, lengths):
         checks.append((F.length(F.col(c)) > lengths[c], f"length:{c}"))
     for c in JSON_COLUMNS.get(table, []):
-        checks.append((F.col(c).isNotNull() & F.try_parse_json(F.col(c)).isNull(), f"json:{c}"))
+        checks.append((F.col(c).isNotNull() & parsed_json(F.col(c)).isNull(), f"json:{c}"))
     expr = None
     for cond, reason in checks:
         expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))

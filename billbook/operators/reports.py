@@ -279,6 +279,34 @@ def revenue_by_plan(t: BillingTables, as_of=None, months: int = 6) -> DataFrame:
 CHURN_ACTIONS = ("created", "renewed", "cancelled", "expired")
 
 
+def payment_retry_outcomes(t: BillingTables) -> DataFrame:
+    """Per invoice, the failed attempts before its first completed payment and how long it took to succeed.
+
+    Copies of a payment count once and payments without a time are left out. An
+    invoice that was never paid counts all of its failures; failures at or after
+    the first success do not count.
+    """
+    attempts = (
+        t.payments.select("id", "invoice_id", "payment_status", "created_at")
+        .where(F.col("payment_status").isin("failed", "completed") & F.col("created_at").isNotNull())
+        .distinct()
+    )
+    is_completed = F.col("payment_status") == "completed"
+    paid = attempts.groupBy("invoice_id").agg(F.min(F.when(is_completed, F.col("created_at"))).alias("completed_at"))
+    in_time = F.col("completed_at").isNull() | (F.col("created_at") < F.col("completed_at"))
+    failed_at = F.when(~is_completed & in_time, F.col("created_at"))
+    counted = attempts.join(paid, "invoice_id").groupBy("invoice_id", "completed_at").agg(
+        F.count(failed_at).alias("failed_attempts"),
+        F.min(failed_at).alias("first_failed_at"),
+        F.max(failed_at).alias("last_failed_at"),
+    )
+    waited = F.timestamp_diff("SECOND", F.col("first_failed_at"), F.col("completed_at"))
+    return counted.select(
+        "invoice_id", "failed_attempts", "first_failed_at", "last_failed_at", "completed_at",
+        waited.cast("long").alias("seconds_to_success"),
+    )
+
+
 def churn_by_month(t: BillingTables) -> DataFrame:
     """Subscription flow per calendar month from the lifecycle log.
 

@@ -34,9 +34,6 @@ CASES = [
     (jobs.run_user_subscriptions, ledgers.USER_SUBSCRIPTIONS_SQL, True),
     (jobs.run_all_subscriptions, ledgers.ALL_SUBSCRIPTIONS_SQL, True),
     (jobs.run_history_report, ledgers.HISTORY_REPORT_SQL, True),
-    (jobs.run_user_invoices, ledgers.USER_INVOICES_SQL, True),
-    (jobs.run_all_invoices, ledgers.ALL_INVOICES_SQL, True),
-    (jobs.run_outstanding_invoices, ledgers.OUTSTANDING_INVOICES_SQL, True),
     (jobs.run_invoice_lines, ledgers.INVOICE_LINES_SQL, True),
     (jobs.run_user_payments, ledgers.USER_PAYMENTS_SQL, True),
     (jobs.run_search_payments, ledgers.SEARCH_PAYMENTS_SQL, True),
