@@ -84,18 +84,19 @@ def _fill_empty(bins: Column) -> Column:
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The low-order bits of all bins packed into longs, NULL for a text without words."""
     bins = _fill_empty(_smallest_in_bins(shingle_hashes(text, shingle_words)))
-    packed = _bound(
-        bins,
-        lambda values: F.transform(
+
+    def pack(values: Column) -> Column:
+        words = F.transform(
             F.sequence(F.lit(0), F.lit(BINS // PER_WORD - 1)),
             lambda g: F.aggregate(
                 F.slice(values, g * PER_WORD + 1, PER_WORD),
                 F.lit(0).cast("long"),
                 lambda word, x: F.shiftleft(word, BITS).bitwiseOR(x.bitwiseAND(F.lit((1 << BITS) - 1).cast("long"))),
             ),
-        ),
-    )
-    return packed
+        )
+        return F.when(values.isNotNull(), words)
+
+    return _bound(bins, pack)
 
 
 def fingerprint_text(packed: Column) -> Column:
