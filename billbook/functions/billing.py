@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
+WIDE_MONEY = T.DecimalType(18, 2)
+"""Amounts of invoices that are written: a credit for a long paid period can exceed ``MONEY``."""
 QUOTE = T.DecimalType(18, 2)
 SUM = T.DecimalType(20, 2)
 

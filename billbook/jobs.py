@@ -9,6 +9,7 @@ returns the job's result as a lazy DataFrame. Jobs that depend on the date take
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from billbook.operators import (
     reports,
 )
 from billbook.plans import daily_run, dashboards, loading
-from billbook.plans.changes import TableVersions
+from billbook.operators.outcome import Outcome
+from billbook.plans.changes import TableVersions, apply_requests, stored_under
 from billbook.session import configure_session, scratch_path
 from billbook.streaming import requests as streaming
 from billbook.sources.tables import BillingTables, load_tables
@@ -231,12 +233,22 @@ def run_payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 # Dashboards
 
 
-def run_admin_dashboard(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return dashboards.admin_dashboard(tables_for(spark, source), as_of)
+def run_admin_dashboard(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, dest: str | None = None) -> DataFrame:
+    """The admin overview, also exported as JSON below ``dest`` (a new scratch folder by default)."""
+    dest = dest or scratch_path(spark, "dashboard")
+    document = stored_under(spark, dest)(dashboards.admin_dashboard(tables_for(spark, source), as_of), "document")
+    dashboards.export_json(document, os.path.join(dest, "admin_dashboard"))
+    return document
 
 
-def run_finance_dashboard(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return dashboards.finance_dashboard(tables_for(spark, source), as_of)
+def run_finance_dashboard(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, dest: str | None = None) -> DataFrame:
+    """The finance overview, also exported as JSON below ``dest`` together with all outstanding invoices."""
+    t = tables_for(spark, source)
+    dest = dest or scratch_path(spark, "dashboard")
+    document = stored_under(spark, dest)(dashboards.finance_dashboard(t, as_of), "document")
+    dashboards.export_json(document, os.path.join(dest, "finance_dashboard"))
+    dashboards.export_json(dashboards.finance_outstanding(t), os.path.join(dest, "outstanding_invoices"))
+    return document
 
 
 # Billing rules
@@ -278,65 +290,69 @@ def run_history_events(spark: SparkSession, source: str) -> DataFrame:
     return events.history_events(tables_for(spark, source))
 
 
-# Daily billing run
+# Daily billing run: each job writes the changed tables below ``dest`` (a new scratch folder by default)
 
 
-def run_expire_subscriptions(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return daily.expire_subscriptions(tables_for(spark, source), as_of).report
+def _run_step(spark: SparkSession, source: str, step: Callable[..., daily.Step], as_of, dest: str | None) -> DataFrame:
+    def judge(t: BillingTables) -> Outcome:
+        done = step(t, as_of)
+        return Outcome(done.report, done.changes, added=frozenset({"invoice_items", "subscription_history", "notifications"}))
 
+    return apply_requests(tables_for(spark, source), judge, dest)
 
-def run_renew_subscriptions(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return daily.renew_subscriptions(tables_for(spark, source), as_of).report
 
+def run_expire_subscriptions(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, dest: str | None = None) -> DataFrame:
+    return _run_step(spark, source, daily.expire_subscriptions, as_of, dest)
 
-def run_expiry_reminders(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return daily.expiry_reminders(tables_for(spark, source), as_of).report
 
+def run_renew_subscriptions(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, dest: str | None = None) -> DataFrame:
+    return _run_step(spark, source, daily.renew_subscriptions, as_of, dest)
 
-def run_mark_overdue(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return daily.mark_overdue(tables_for(spark, source), as_of).report
 
+def run_expiry_reminders(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, dest: str | None = None) -> DataFrame:
+    return _run_step(spark, source, daily.expiry_reminders, as_of, dest)
 
-def run_daily_billing_run(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return daily.daily_billing_run(tables_for(spark, source), as_of).report()
 
+def run_mark_overdue(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, dest: str | None = None) -> DataFrame:
+    return _run_step(spark, source, daily.mark_overdue, as_of, dest)
 
-# Bulk state transitions over the request logs
 
+def run_daily_billing_run(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, dest: str | None = None) -> DataFrame:
+    """Run all four steps, write their changes, and return what was done to which subscription or invoice."""
+    configure_session(spark)
+    versions = run_write_daily_billing(spark, source, dest or scratch_path(spark, "daily"), as_of)
+    return spark.read.parquet(os.path.join(versions.run, "report"))
 
-def run_register_users(spark: SparkSession, source: str) -> DataFrame:
-    t = tables_for(spark, source)
-    return accounts.register_users(t, t.registrations).result
 
+# Bulk state transitions over the request logs: each writes the changed tables and all results below ``dest``
 
-def run_subscribe(spark: SparkSession, source: str) -> DataFrame:
-    t = tables_for(spark, source)
-    return lifecycle.subscribe(t, subscription_requests_of(t, "subscribe")).result
 
+def run_register_users(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    return apply_requests(tables_for(spark, source), lambda t: accounts.register_users(t, t.registrations), dest)
 
-def run_cancel_subscriptions(spark: SparkSession, source: str) -> DataFrame:
-    t = tables_for(spark, source)
-    return lifecycle.cancel_subscriptions(t, subscription_requests_of(t, "cancel")).result
 
+def run_subscribe(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    return apply_requests(tables_for(spark, source), lambda t: lifecycle.subscribe(t, subscription_requests_of(t, "subscribe")), dest)
 
-def run_change_plans(spark: SparkSession, source: str) -> DataFrame:
-    t = tables_for(spark, source)
-    return lifecycle.change_plans(t, subscription_requests_of(t, "change_plan")).result
 
+def run_cancel_subscriptions(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    return apply_requests(tables_for(spark, source), lambda t: lifecycle.cancel_subscriptions(t, subscription_requests_of(t, "cancel")), dest)
 
-def run_admit_payments(spark: SparkSession, source: str) -> DataFrame:
-    t = tables_for(spark, source)
-    return payments.admit_payments(t, t.payment_requests).result
 
+def run_change_plans(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    return apply_requests(tables_for(spark, source), lambda t: lifecycle.change_plans(t, subscription_requests_of(t, "change_plan")), dest)
 
-def run_settle_payments(spark: SparkSession, source: str) -> DataFrame:
-    t = tables_for(spark, source)
-    return payments.settle_payments(t, t.payment_decisions).result
 
+def run_admit_payments(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    return apply_requests(tables_for(spark, source), lambda t: payments.admit_payments(t, t.payment_requests), dest)
 
-def run_fail_payments(spark: SparkSession, source: str) -> DataFrame:
-    t = tables_for(spark, source)
-    return payments.fail_payments(t, t.payment_decisions).result
+
+def run_settle_payments(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    return apply_requests(tables_for(spark, source), lambda t: payments.settle_payments(t, t.payment_decisions), dest)
+
+
+def run_fail_payments(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+    return apply_requests(tables_for(spark, source), lambda t: payments.fail_payments(t, t.payment_decisions), dest)
 
 
 # Loading and writing

@@ -119,7 +119,7 @@ def create_plans(plans: DataFrame, requests: DataFrame, operator: str = "create_
         F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
     )
-    return Outcome(result, {"plans": new_plans})
+    return Outcome(result, {"plans": new_plans}, added=frozenset({"plans"}))
 
 
 def _field_value(doc, field: str, dtype):
@@ -129,6 +129,8 @@ def _field_value(doc, field: str, dtype):
         value = F.when(F.to_json(raw) != "null", F.to_json(raw))
     else:
         value = F.try_variant_get(doc, f"$['{field}']", dtype.simpleString())
+        # A value of the wrong type counts as not supplied; only an explicit null sets the field to NULL.
+        present = present & (value.isNotNull() | F.is_variant_null(raw))
     return present, value
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from billbook.functions.billing import (
     MONEY,
+    WIDE_MONEY,
     PAYMENT_TERM_DAYS,
     TAX_RATE,
     add_months_rolling,
@@ -23,7 +24,8 @@ from billbook.functions.billing import (
     tax_of,
 )
 from billbook.functions.distributed import ordinal_within
-from billbook.sources.schemas import INVOICES
+from billbook.operators.outcome import Outcome
+from billbook.sources.schemas import INVOICE_ITEMS, INVOICES
 from billbook.sources.tables import BillingTables
 
 INVOICE_COLUMNS = [f.name for f in INVOICES.fields]
@@ -105,15 +107,14 @@ def price_invoice(
 ) -> dict[str, F.Column]:
     """Amounts of an automatic invoice: tax on the subtotal before credit, total >= 0.
 
-    The total is computed from the full credit. A credit too large for the
-    stored ``decimal(10,2)`` (remaining days are not capped) leaves the stored
-    discount NULL rather than failing the whole job; its total is then 0.
+    Remaining days are not capped, so a credit can be larger than any price;
+    all amounts have a type that holds it in full.
     """
     tax = tax_of(subtotal, tax_rate)
     full_credit = F.coalesce(credit, F.lit(0)).cast("decimal(20,2)")
-    discount = full_credit.try_cast(MONEY)
-    total = F.greatest(F.lit(0).cast("decimal(20,2)"), (subtotal + tax - full_credit)).cast(MONEY)
-    return {"subtotal": subtotal.cast(MONEY), "tax": tax, "discount": discount, "total": total}
+    total = F.greatest(F.lit(0).cast("decimal(20,2)"), (subtotal + tax - full_credit))
+    amounts = {"subtotal": subtotal, "tax": tax, "discount": full_credit, "total": total}
+    return {name: amount.cast(WIDE_MONEY) for name, amount in amounts.items()}
 
 
 def auto_invoices(
@@ -167,6 +168,19 @@ def auto_invoices(
     return numbered.select("request_id", *INVOICE_COLUMNS)
 
 
+def create_invoices(t: BillingTables, requests: DataFrame) -> Outcome:
+    """The automatic invoices of billing requests together with their lines.
+
+    The result shows each invoice with amounts as the price list has them; one
+    too large for that type is NULL there and whole in the written rows.
+    """
+    invoices = t.keep(auto_invoices(t, requests), "invoices")
+    shown = {name: F.col(name).try_cast(MONEY) for name in ("subtotal", "tax", "discount", "total")}
+    items = expand_invoice_items(invoices).select(*[f.name for f in INVOICE_ITEMS.fields])
+    changes = {"invoices": invoices.drop("request_id"), "invoice_items": items}
+    return Outcome(invoices.withColumns(shown).drop("created_at"), changes, added=frozenset(changes))
+
+
 ITEM_OUTPUT = ["invoice_id", "item_type", "quantity", "unit_price", "amount", "description", "id"]
 
 
@@ -182,19 +196,19 @@ def expand_invoice_items(invoices: DataFrame, operator: str = "invoice_items") -
     lines = F.array(
         F.struct(
             F.lit("subscription").alias("item_type"),
-            F.col("subtotal").cast(MONEY).alias("amount"),
+            F.col("subtotal").alias("amount"),
             F.coalesce(F.col("notes"), F.lit("Subscription")).alias("description"),
             F.lit(True).alias("keep"),
         ),
         F.struct(
             F.lit("tax").alias("item_type"),
-            F.col("tax").cast(MONEY).alias("amount"),
+            F.col("tax").alias("amount"),
             F.lit("Tax 11%").alias("description"),
             (F.coalesce(F.col("tax"), F.lit(0)) > 0).alias("keep"),
         ),
         F.struct(
             F.lit("proration_credit").alias("item_type"),
-            (-F.col("discount")).cast(MONEY).alias("amount"),
+            (-F.col("discount")).alias("amount"),
             F.lit("Proration credit from the previous plan").alias("description"),
             (F.coalesce(F.col("discount"), F.lit(0)) > 0).alias("keep"),
         ),

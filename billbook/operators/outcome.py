@@ -2,7 +2,8 @@
 
 A transition judges a batch of requests against the stored tables and returns
 ``Outcome``: one result row per request (with ``reason`` NULL when accepted),
-the new or updated rows per table, and the ids deleted per table. Writing the
+the new or updated rows per table, the ids deleted per table, and the names of
+the tables that only gain rows. Writing the
 outcome is a separate step (``billbook.plans.changes``), so the same outcome
 can be inspected, tested or written.
 
@@ -22,6 +23,7 @@ class Outcome:
     result: DataFrame
     changes: dict[str, DataFrame] = field(default_factory=dict)
     deleted: dict[str, DataFrame] = field(default_factory=dict)
+    added: frozenset[str] = frozenset()
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -2,27 +2,62 @@
 
 Parquet has no multi-table commit, so a job never overwrites the folder it
 reads. It writes each changed table as a new version folder and records, in a
-small manifest, which folder holds the current version of every table. A run
-that fails before its manifest is written left no version behind, and
-repeating it (ids are deterministic) writes the same rows again.
+small manifest, which folder holds the current version of every table. Each
+run writes below a folder of its own and overwrites nothing. A run that fails
+before its manifest is written left no version behind, and repeating it (ids
+are deterministic) writes the same rows again.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from billbook.functions.billing import MONEY, WIDE_MONEY
+from billbook.operators.outcome import Outcome
+from billbook.session import scratch_path
 from billbook.sources.schemas import STORED_TABLES
 from billbook.sources.tables import BillingTables
 
 MANIFEST = "_versions.json"
 
 
+def written_schema(name: str) -> T.StructType:
+    """Schema of a table that jobs have written: invoices and their lines hold amounts of any size."""
+    fields = STORED_TABLES[name].fields
+    if name not in ("invoices", "invoice_items"):
+        return T.StructType(fields)
+    return T.StructType([T.StructField(f.name, WIDE_MONEY if f.dataType == MONEY else f.dataType) for f in fields])
+
+
+def new_run_folder(dest: str) -> str:
+    """A folder below ``dest`` for the output of one run."""
+    return os.path.join(dest, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def stored_under(spark: SparkSession, folder: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that writes a frame to ``<folder>/<name>`` and reads it back.
+
+    Rows are then computed once, later outputs read the stored ones, and every
+    query plan stays short.
+    """
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, name)
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return store
+
+
 def apply_changes(old: DataFrame, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> DataFrame:
     """New version of a table: old rows whose id is neither updated nor deleted, plus upserts.
 
@@ -91,9 +126,11 @@ class TableVersions:
 
     A table is one folder, or a list of folders whose union is the table (a
     base plus appended deltas), so appending rows never rewrites old ones.
+    ``run`` is the folder of the run that wrote the version, with its reports.
     """
 
     paths: dict[str, str | list[str]]
+    run: str | None = None
 
     def folders(self, name: str) -> list[str]:
         path = self.paths[name]
@@ -101,38 +138,38 @@ class TableVersions:
 
     def tables(self, spark: SparkSession) -> BillingTables:
         frames = {
-            name: spark.read.schema(STORED_TABLES[name]).parquet(*self.folders(name)) for name in self.paths
+            name: spark.read.schema(written_schema(name)).parquet(*self.folders(name)) for name in self.paths
         }
         origins = {name: tuple(self.folders(name)) for name in self.paths}
         return BillingTables(spark, None, "parquet", frames, origins)
 
-    def save(self, folder: str) -> None:
-        write_text(folder, MANIFEST, json.dumps(self.paths, sort_keys=True))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Make this the current version of ``folder``."""
+        path = os.path.join(folder, MANIFEST)
+        entry = {"number": len(read_texts(spark, path)), "paths": self.paths, "run": self.run}
+        spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1).write.mode("append").text(path)
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "TableVersions | None":
-        text = read_text(spark, os.path.join(folder, MANIFEST))
-        return TableVersions(json.loads(text)) if text is not None else None
+        entries = [json.loads(text) for text in read_texts(spark, os.path.join(folder, MANIFEST))]
+        if not entries:
+            return None
+        last = max(entries, key=lambda entry: entry["number"])
+        return TableVersions(last["paths"], last["run"])
 
     @staticmethod
     def of_source(source: str) -> "TableVersions":
         return TableVersions({name: os.path.join(source, f"{name}.parquet") for name in STORED_TABLES})
 
 
-def write_text(folder: str, name: str, text: str) -> None:
-    """Write a small text document as a one-row text table ``<folder>/<name>``."""
-    spark = SparkSession.getActiveSession()
-    doc = spark.createDataFrame([(text,)], "value string")
-    doc.coalesce(1).write.mode("overwrite").text(os.path.join(folder, name))
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a document written by ``write_text``, or None when there is none."""
+def read_texts(spark: SparkSession, path: str) -> list[str]:
+    """The text files of a folder; none if there is no such folder."""
     try:
-        rows = spark.read.text(path, wholetext=True).collect()
-    except AnalysisException:
-        return None
-    return "".join(r[0] for r in rows) if rows else None
+        return [row[0] for row in spark.read.text(path, wholetext=True).collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
 
 def write_changes(
@@ -143,9 +180,11 @@ def write_changes(
     dest: str,
     fmt: str = "parquet",
     appends: frozenset[str] | set[str] = frozenset(),
+    run: str | None = None,
 ) -> tuple[TableVersions, DataFrame]:
     """Write every changed table as a new version below ``dest`` and return the versions and counts.
 
+    Files go to the folder ``run``, by default a new one below ``dest``.
     Unchanged tables keep their current folders. Tables named in ``appends``
     only gain new rows (new ids), so only those rows are written, as a delta
     folder added to the table's folders. The manifest is written last.
@@ -153,6 +192,7 @@ def write_changes(
     or ``json`` for export.
     """
     deletes = deletes or {}
+    run = run or new_run_folder(dest)
     paths = dict(base.paths)
     counts = []
     for name in STORED_TABLES:
@@ -161,17 +201,17 @@ def write_changes(
         old = t.table(name)
         upserts = changes.get(name)
         removed = deletes.get(name)
-        path = os.path.join(dest, name)
+        path = os.path.join(run, name)
         if name in appends and removed is None and fmt == "parquet":
-            upserts.select(*old.columns).write.mode("overwrite").parquet(path)
+            upserts.select(*old.columns).write.parquet(path)
             paths[name] = base.folders(name) + [path]
         else:
-            apply_changes(old, upserts, removed).write.mode("overwrite").format(fmt).save(path)
+            apply_changes(old, upserts, removed).write.format(fmt).save(path)
             paths[name] = path
         counts.append(change_counts(name, old, upserts, removed))
-    versions = TableVersions(paths)
-    versions.save(dest)
     spark = t.spark
+    versions = TableVersions(paths, run)
+    versions.save(spark, dest)
     if counts:
         report = counts[0]
         for c in counts[1:]:
@@ -184,17 +224,34 @@ def write_changes(
 
 
 def write_outcome(
-    t: BillingTables, base: TableVersions, outcome, dest: str, fmt: str = "parquet"
+    t: BillingTables, base: TableVersions, outcome: Outcome, dest: str, fmt: str = "parquet", run: str | None = None
 ) -> tuple[TableVersions, DataFrame]:
     """Write a transition's outcome: changed tables as new versions, and every request's result.
 
     The per-request results (accepted and rejected, with reasons) go to
-    ``<dest>/results``; rows that are not stored tables (for example
-    ``rejected`` lists) go to ``<dest>/<name>``.
+    ``results`` in the run's folder; rows that are not stored tables (for
+    example ``rejected`` lists) go to a folder of their name beside it.
     """
+    run = run or new_run_folder(dest)
     stored = {k: v for k, v in outcome.changes.items() if k in STORED_TABLES}
     extra = {k: v for k, v in outcome.changes.items() if k not in STORED_TABLES}
-    outcome.result.write.mode("overwrite").format(fmt).save(os.path.join(dest, "results"))
-    for name, rows in extra.items():
-        rows.write.mode("overwrite").format(fmt).save(os.path.join(dest, name))
-    return write_changes(t, base, stored, outcome.deleted, dest, fmt)
+    for name, rows in {"results": outcome.result, **extra}.items():
+        rows.write.format(fmt).save(os.path.join(run, name))
+    return write_changes(t, base, stored, outcome.deleted, dest, fmt, outcome.added, run)
+
+
+def apply_requests(
+    t: BillingTables, judge: Callable[[BillingTables], Outcome], dest: str | None = None, base: TableVersions | None = None
+) -> DataFrame:
+    """Judge a batch of requests, write what it changes, and return every request's result as written.
+
+    ``judge`` gets the tables and returns the outcome; what it judged is stored
+    once and all tables are written from that. ``dest`` is a new scratch folder
+    by default, and ``base`` the tables that ``t`` was loaded from.
+    ``TableVersions.load(spark, dest)`` gives the tables after the batch.
+    """
+    dest = dest or scratch_path(t.spark, "changes")
+    run = new_run_folder(dest)
+    outcome = judge(t.storing(stored_under(t.spark, os.path.join(run, "judged"))))
+    write_outcome(t, base or TableVersions.of_source(t.source), outcome, dest, run=run)
+    return t.spark.read.schema(outcome.result.schema).parquet(os.path.join(run, "results"))

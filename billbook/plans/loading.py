@@ -4,7 +4,8 @@ Each table is read with its declared schema; exact repeated rows are kept
 once; every remaining row is judged by the declared rules. Rows that break a
 rule go to the quarantine folder with their table, id and first reason; the
 rest get the database defaults for NULL defaulted columns and are written as
-curated tables. The output is deterministic, so a rerun writes the same rows.
+curated tables. The output is deterministic, so a rerun writes the same rows;
+it needs a new folder, as nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -56,12 +57,10 @@ def load_billing_tables(
             ).first()
             curated = os.path.join(dest, "curated", table)
             quarantine = os.path.join(dest, "quarantine", f"table_name={table}")
-            fill_defaults(judged.where(F.col("_reason").isNull()).drop("_reason"), table).write.mode(
-                "overwrite"
-            ).parquet(curated)
+            fill_defaults(judged.where(F.col("_reason").isNull()).drop("_reason"), table).write.parquet(curated)
             judged.where(F.col("_reason").isNotNull()).select(
                 "id", F.col("_reason").alias("reason")
-            ).write.mode("overwrite").parquet(quarantine)
+            ).write.parquet(quarantine)
         finally:
             judged.unpersist()
         rows.append(_counts(table, rows_read, c["n"] - c["q"], c["q"]))

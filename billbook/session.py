@@ -32,8 +32,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` (session conf or SparkContext). When
-    none is configured, a folder inside the session's warehouse folder (the
-    cluster's shared table storage) is used.
+    none is configured, a session on one machine uses a folder inside its
+    warehouse folder; a cluster must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,7 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        # The warehouse folder is the cluster's shared table storage.
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = os.path.join(warehouse, "_billbook_checkpoints")
     sc.setCheckpointDir(configured)

@@ -8,6 +8,7 @@ two tables scans only those two, and only the columns it projects.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,7 @@ class BillingTables:
     origins: dict[str, tuple[str, ...]] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _small: dict[tuple[str, int], bool] = field(default_factory=dict, repr=False)
+    store: Callable[[DataFrame, str], DataFrame] | None = field(default=None, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in ALL_SCHEMAS:
@@ -68,11 +70,21 @@ class BillingTables:
         """A new bundle where the named tables are replaced by the given frames."""
         merged = {**self.overrides, **frames}
         origins = {k: v for k, v in self.origins.items() if k not in frames}
-        bundle = BillingTables(self.spark, self.source, self.fmt, merged, origins)
+        bundle = BillingTables(self.spark, self.source, self.fmt, merged, origins, store=self.store)
         bundle._cache.update(self._cache)
         bundle._small.update({k: v for k, v in self._small.items() if k[0] not in frames})
         return bundle
 
+    def storing(self, store: Callable[[DataFrame, str], DataFrame]) -> "BillingTables":
+        """The same tables, for operators that store what they judge with ``store(frame, name)``."""
+        bundle = self.replace()
+        bundle.store = store
+        return bundle
+
+    def keep(self, frame: DataFrame, name: str) -> DataFrame:
+        """Judged rows that several outputs derive from: stored once and read back if the bundle has a store."""
+        return frame if self.store is None else self.store(frame, name)
+
     def small(self, name: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """The table marked for broadcast when its row count is proven below ``limit``.
 

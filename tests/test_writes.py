@@ -3,9 +3,9 @@
 import os
 
 from billbook import jobs
-from billbook.operators import accounts, lifecycle
+from billbook.operators import accounts, catalog, invoicing, lifecycle
 from billbook.plans import dashboards
-from billbook.plans.changes import TableVersions, write_outcome
+from billbook.plans.changes import TableVersions, apply_requests, write_outcome
 from pyspark.sql import functions as F
 
 
@@ -17,15 +17,17 @@ def test_sign_up_outcome_round_trip(spark, sf_small, scratch_dir):
     accepted = out.result.where("reason is null").count()
     assert users.count() == t.users.count() + accepted
     assert versions.paths["plans"].endswith("plans.parquet")
-    results = spark.read.parquet(os.path.join(scratch_dir, "results"))
+    results = spark.read.parquet(os.path.join(versions.run, "results"))
     assert results.count() == t.registrations.select("request_id").distinct().count()
     row = counts.collect()[0]
     assert (row.table_name, row.inserted, row.updated) == ("users", accepted, 0)
-    # A rerun into the same folder writes the same rows.
+    # A rerun into the same folder writes the same rows beside the first ones and becomes the current version.
     first = sorted(map(tuple, users.collect()), key=repr)
-    write_outcome(t, TableVersions.of_source(sf_small), out, scratch_dir)
-    again = sorted(map(tuple, spark.read.parquet(versions.paths["users"]).collect()), key=repr)
-    assert again == first
+    repeated, _ = write_outcome(t, TableVersions.of_source(sf_small), out, scratch_dir)
+    assert repeated.run != versions.run
+    assert TableVersions.load(spark, scratch_dir) == repeated
+    assert sorted(map(tuple, repeated.tables(spark).users.collect()), key=repr) == first
+    assert users.count() == len(first)
 
 
 def test_subscribe_outcome_writes_every_table(spark, sf_small, scratch_dir):
@@ -34,7 +36,7 @@ def test_subscribe_outcome_writes_every_table(spark, sf_small, scratch_dir):
     versions, counts = write_outcome(t, TableVersions.of_source(sf_small), out, scratch_dir, fmt="json")
     written = {r.table_name for r in counts.collect()}
     assert written == {"subscriptions", "invoices", "invoice_items", "subscription_history", "notifications"}
-    subs = spark.read.json(os.path.join(scratch_dir, "subscriptions"))
+    subs = spark.read.json(os.path.join(versions.run, "subscriptions"))
     assert subs.count() == t.subscriptions.count() + out.result.where("reason is null").count()
 
 
@@ -45,3 +47,47 @@ def test_finance_dashboard_exports_as_json(spark, sf_small, scratch_dir):
     assert len(doc) == 1 and len(doc[0]["recent_payments"]) == 10
     outstanding = spark.read.json(paths["outstanding_invoices"])
     assert outstanding.count() == jobs.run_outstanding_invoices(spark, sf_small).count()
+
+
+def test_settling_payments_changes_the_tables(spark, odd_dir, scratch_dir):
+    result = jobs.run_settle_payments(spark, odd_dir, scratch_dir)
+    before, after = jobs.tables_for(spark, odd_dir), TableVersions.load(spark, scratch_dir).tables(spark)
+    accepted = result.where("reason is null")
+    n = accepted.count()
+    assert n > 0 and result.where("reason is not null").count() > 0
+    paid = accepted.select(F.col("payment_id").alias("id"), F.col("paid_at").alias("at"))
+    stored = after.payments.join(paid, "id").where("payment_status = 'completed' and paid_at = at and updated_at = at")
+    assert stored.count() == n
+    settled = accepted.select(F.col("invoice_id").alias("id")).distinct()
+    assert after.invoices.join(settled, "id").where("status = 'paid'").count() == settled.join(before.invoices, "id").count()
+    revived = accepted.where("subscription_id is not null")
+    subscriptions = revived.select(F.col("subscription_id").alias("id")).distinct()
+    assert after.subscriptions.join(subscriptions, "id").where("status <> 'active' or status is null").count() == 0
+    assert after.subscription_history.count() == before.subscription_history.count() + revived.count()
+    assert after.notifications.count() == before.notifications.count() + n
+
+
+def test_a_credit_of_any_size_is_kept_whole(spark, sf_small, scratch_dir):
+    t = jobs.tables_for(spark, sf_small)
+    request = t.plans.orderBy("price").limit(1).selectExpr(
+        "'r' as request_id", "timestamp'2024-01-31 12:00:00' as ts", "'u' as user_id", "'s' as subscription_id",
+        "id as plan_id", "date'2024-01-31' as period_start", "date'2024-02-29' as period_end",
+        "cast(123456789012.34 as decimal(18,2)) as proration_credit",
+    )
+    apply_requests(t, lambda tables: invoicing.create_invoices(tables, request), scratch_dir)
+    after = TableVersions.load(spark, scratch_dir).tables(spark)
+    invoice = after.invoices.where("user_id = 'u'").first()
+    assert (str(invoice.discount), invoice.total) == ("123456789012.34", 0)
+    lines = after.invoice_items.where(F.col("invoice_id") == invoice.id)
+    assert str(lines.agg(F.min("amount")).first()[0]) == "-123456789012.34"
+
+
+def test_a_patch_of_the_wrong_type_changes_nothing(spark, sf_small):
+    plans = jobs.tables_for(spark, sf_small).plans
+    plan = plans.where("description is not null").first()
+    patches = [("a", '{"price": "abc"}'), ("b", '{"price": "abc", "description": null}')]
+    requests = spark.createDataFrame([(k, plan.id, patch) for k, patch in patches], "request_id string, plan_id string, patch string")
+    out = catalog.patch_plans(plans, requests.withColumn("ts", F.lit("2024-01-01").cast("timestamp")))
+    after = out.changes["plans"].where(F.col("id") == plan.id).first()
+    assert (after.price, after.description) == (plan.price, None)
+    assert [(r.request_id, r.reason) for r in out.changes["rejected"].collect()] == [("a", "no_patchable_field")]
