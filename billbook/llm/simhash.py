@@ -144,6 +144,25 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     return trees.repartition(*key).sortWithinPartitions(*key).mapInArrow(search, "a long, b long")
 
 
+def _marked(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows with the fingerprint ``bits`` in place of ``text``."""
+    checkpoint_dir(texts.sparkSession)
+
+    @F.arrow_udf("long")
+    def bits_of(texts: pa.Array) -> pa.Array:
+        return pa.array((_signed(fingerprint(t.as_py(), shingle_words)) for t in texts), pa.int64())
+
+    return texts.withColumn("bits", bits_of(utf8("text"))).drop("text").checkpoint()
+
+
+def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """``bits, first, root`` of distinct fingerprints: those of one group have the same root."""
+    links = fingerprint_links(distinct.select("bits"), max_distance)
+    roots = connected_components(links, "a", "b")
+    grouped = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
+    return grouped.select("bits", "first", F.coalesce("root", "bits").alias("root"))
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -160,21 +179,9 @@ def near_duplicate_groups(
     other. Repeated rows are kept; a NULL id stays NULL and never names a group
     unless all of its ids are NULL. Other columns are ignored.
     """
-    checkpoint_dir(documents.sparkSession)
-
-    @F.arrow_udf("long")
-    def bits_of(texts: pa.Array) -> pa.Array:
-        return pa.array((_signed(fingerprint(t.as_py(), shingle_words)) for t in texts), pa.int64())
-
-    marked = documents.select(
-        F.col(id_column).cast("long").alias("doc_id"), bits_of(utf8(text_column)).alias("bits")
-    ).checkpoint()
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    links = fingerprint_links(distinct.select("bits"), max_distance)
-    roots = connected_components(links, "a", "b")
-    grouped = distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
-    grouped = grouped.select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    marked = _marked(documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")), shingle_words)
+    grouped = _with_roots(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), max_distance)
+    names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(names, "root").select("bits", "component_id")
     return marked.join(named, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
@@ -182,13 +189,23 @@ def near_duplicate_groups(
 
 
 def keep_one_of_each_group(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """The documents, with all their columns, that give their group its name: one of each group of near-duplicates.
+    """Exactly one document, with all its columns, of each group of near-duplicates: the one with the smallest id.
 
-    Rows that share an id count as one document, of which one row stays.
+    Ids may be repeated or NULL: a document is told by its id and the digest of
+    its text together. Those with a NULL id stay only if their group has no other.
     """
-    groups = near_duplicate_groups(documents, id_column, text_column, **options)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct()
-    stays = documents.join(kept, documents[id_column].eqNullSafe(kept["_kept_id"]), "left_semi")
-    return stays.dropDuplicates([id_column])
+    digest = F.sha2(documents[text_column].cast("string").cast("binary"), 256)
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), digest.alias("digest"), F.col(text_column).alias("text"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).alias("first")
+    grouped = _with_roots(_marked(texts, shingle_words).groupBy("bits").agg(first), max_distance)
+    kept = grouped.groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_kept_id"), F.col("first.digest").alias("_kept_digest")
+    )
+    same = documents[id_column].eqNullSafe(kept["_kept_id"]) & digest.eqNullSafe(kept["_kept_digest"])
+    return documents.join(kept, same, "left_semi").dropDuplicates([id_column, text_column])

@@ -68,6 +68,17 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_each_group_keeps_a_document_whatever_its_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(20)) for name in "abcd")
+    texts = [(1, a), (1, b), (2, b), (None, c), (None, c), (None, d), (3, d), (None, a + " z"), (4, None), (4, "")]
+    kept = [(r.doc_id, r.text or "") for r in simhash.keep_one_of_each_group(documents(spark, texts)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (3, d), (4, "")] + [(None, a + " z")] * (not close(a, a + " z")), key=str)
+
+
+def close(a, b):
+    return (plain_fingerprint(a) ^ plain_fingerprint(b)).bit_count() <= 3
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(k, k + 1) for k in range(200)] + [(300, 301)], "a long, b long")
     found = {r.node: r.root for r in connected_components(chain, "a", "b").collect()}
