@@ -26,8 +26,13 @@ FORMS = {
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 """A character without which a text has no entity of the kind."""
-OTHER = r"(?<!\S)[^\s0-9@]*+[0-9@](?:\S*[A-Za-z0-9])?"
-"""Any word with a digit or an at sign: a candidate for an identifier of unusual form."""
+# Digits with brackets, dots or hyphens between them that are neither an IP address nor the beginning of a word.
+DIGIT_GROUP = r"(?![0-9]++(?:\.[0-9]++){3})[0-9]++(?:[().-]{1,2}[0-9]++)*+(?![\p{L}@])"
+OTHER = (
+    rf"(?<!\S)(?:[+(]{{0,2}}{DIGIT_GROUP}(?:\)?\x20\(?{DIGIT_GROUP})++"
+    r"|[^\s0-9@]*+[0-9@](?:\S*[A-Za-z0-9])?)"
+)
+"""A candidate for an identifier of unusual form: groups of digits with single spaces between them, or any word with a digit or an at sign."""
 
 CONTEXT_CHARACTERS = 64
 CONTEXT_WORDS = 2
@@ -35,7 +40,6 @@ MIN_SEEDS = 3
 """Different known identifiers that must follow a pattern before it is trusted."""
 MIN_CONFIDENCE = 0.7
 """Share of known ones among all identifiers that follow a trusted pattern."""
-MAX_ROUNDS = 4
 
 
 def _found(text: Column, kind: str, pattern: str) -> Column:
@@ -133,7 +137,7 @@ def _trusted_patterns(mentions: DataFrame) -> DataFrame:
     pairs = mentions.where("pattern is not null and (valid or free)").select("pattern", "match", "free").distinct().checkpoint()
     known = mentions.where("valid").select("match", F.col("kind").alias("found_kind")).distinct()
     count = -1
-    for _ in range(MAX_ROUNDS):
+    while True:  # each round but the last adds identifiers, of which there are only so many
         of_kind = pairs.join(known, "match").groupBy("pattern", "found_kind").agg(F.countDistinct("match").alias("known"))
         totals = pairs.groupBy("pattern").agg(F.countDistinct("match").alias("all"))
         strong = of_kind.where(F.col("known") >= MIN_SEEDS).join(totals, "pattern")
@@ -142,8 +146,7 @@ def _trusted_patterns(mentions: DataFrame) -> DataFrame:
         known = known.union(revealed.select("match", "found_kind")).distinct().checkpoint()
         before, count = count, known.count()
         if count == before:
-            break
-    return trusted
+            return trusted
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

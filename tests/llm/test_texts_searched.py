@@ -49,6 +49,27 @@ def test_trusted_patterns_reveal_identifiers_and_all_are_redacted(spark):
     assert clean[5].text == texts[5] and clean[6].text is None
 
 
+def test_identifiers_in_groups_of_digits_are_redacted(spark):
+    cards = ["4111 1111 1111 1111", "5500 0055 5555 5559", "6011 0000 0000 0004", "4012 8888 8888 1881", "3530 1113 3330 0000"]
+    phones = ["+44 20 7946 0018", "+44 20 7946 0029", "+44 (20) 7946-0030", "+49 30 1234 5678", "+49 30 1234 5679"]
+    texts = [f"card number {c} soon" for c in cards] + [f"my phone {p} today" for p in phones]
+    texts += ["card number 4111 1111 1111 1112.", "my phone 0171 555 7713, or", "my phone (0171) 555-7714 3rd", "card number 4111 1111 1111 1113 10.0.0.1"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact_personal_data(table).collect()}
+    assert [clean[k] for k in range(10, 14)] == ["card number <CARD>.", "my phone <PHONE>, or", "my phone <PHONE> 3rd", "card number <CARD> <IP>"]
+
+
+def test_patterns_are_followed_until_nothing_is_new(spark):
+    known = [n for n in map(str, range(4 * 10**15, 4 * 10**15 + 60)) if luhn(n)][:5]
+    texts, last = [], []
+    for step, name in enumerate(["one", "two", "three", "four", "five", "six", "seven", "eight"]):
+        new = [str(10**12 + 10 * step + k) for k in range(3 if last else 2)]
+        texts += [f"{name} number {n}" for n in [*known, *last, *new]]
+        last = new if len(new) == 3 else [*new, known[0]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(len(r.entities) == 1 for r in personal_data.find_personal_data(table).collect())
+
+
 def plain_passages(text, items, window):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     words = re.findall(pattern, text.lower())
