@@ -10,6 +10,7 @@ often carry a licence or its notice beside other text.
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,20 @@ EQUAL_SPELLINGS = {
     "http": "https",
 }
 
+TEXTS_FOLDER = Path(__file__).with_name("licence_texts")
+"""Full texts of further licences, each in a file with the name of the licence."""
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+"""What follows these words in a licence tells how to apply it; many copies leave it out."""
+
+# Lines that often stand above a licence text that has no title of its own.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD License"),
+    "Unlicense": ("The Unlicense", "Unlicense"),
+}
+
 # Short licences and the notices by which longer ones are applied.
 KNOWN_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -62,8 +77,11 @@ THIS SOFTWARE.""",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 
-
-COPYRIGHT_LINE = r"(?m)^[ \t#/*;-]*+(?:copyright\b|\(c\)|\u00a9)[^\n]*"
+# A notice names its holder after a sign or a year; a line of a licence that merely begins with the word stays.
+COPYRIGHT_LINE = (
+    r"(?m)^[ \t#/*;-]*+(?:(?:copyright|\(c\))[ \t:]*+(?:\(c\)|\u00a9|copyright\b|[\[<{]?(?:[0-9]{4}|yyyy|year)\b)[^\n]*"
+    r"|\u00a9[^\n]*|all rights reserved[. \t]*$)"
+)
 # Runs of characters other than letters, digits and line breaks: ASCII, Latin-1 signs, and typographic marks.
 PUNCTUATION = r"[\x00-\x09\x0B-/:-@\[-`{-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u2000-\u206f]+"
 
@@ -84,8 +102,12 @@ def one_line(lines: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in licence texts: ``licence``, ``text``."""
-    return spark.createDataFrame(list(KNOWN_TEXTS.items()), "licence string, text string")
+    """The built-in licence texts: ``licence``, ``text``. A text has a row for each form in which it is usually copied."""
+    full = {path.stem: path.read_text("utf-8") for path in sorted(TEXTS_FOLDER.glob("*.txt"))}
+    rows = [*KNOWN_TEXTS.items(), *full.items()]
+    rows += [(name, text[: text.index(END_OF_TERMS) + len(END_OF_TERMS)]) for name, text in full.items() if END_OF_TERMS in text]
+    rows += [(name, f"{title}\n\n{text}") for name, text in rows for title in TITLES.get(name, ())]
+    return spark.createDataFrame(rows, "licence string, text string")
 
 
 def find_licences(
@@ -104,7 +126,7 @@ def find_licences(
     digests = texts.groupBy(F.sha2("words", 256).alias("digest")).agg(
         F.min("licence").alias("licence"), F.max(F.length("words")).alias("size")
     )
-    shortest, longest, count = digests.select(F.min("size"), F.max("size"), F.count(F.lit(1))).first()
+    sizes, count = digests.select(F.collect_set("size"), F.count(F.lit(1))).first()
     digests = digests.drop("size")
     if count <= BROADCAST_TEXTS:
         digests = F.broadcast(digests)
@@ -112,8 +134,8 @@ def find_licences(
     def parts(lines: Column) -> Column:
         found = F.concat(F.array(lines), F.split(lines, r"\n \n"), F.split(lines, r"\n"))
         numbered = F.transform(found, lambda part, i: F.struct((i == 0).alias("is_whole"), one_line(part).alias("words")))
-        # A part that is shorter or longer than every known text needs no digest.
-        return F.filter(numbered, lambda part: F.length(part["words"]).between(shortest or 0, longest or 0))
+        # A part whose length no known text has needs no digest.
+        return F.filter(numbered, lambda part: F.length(part["words"]).isin(sizes))
 
     lines = canonical_lines(F.coalesce(F.col(text_column).cast("string"), F.lit("")))
     rows = documents.select(

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 
 from billbook.llm import decontamination, licences, personal_data, sketches, warc
 
@@ -116,6 +117,17 @@ def test_licences_in_other_spelling(spark):
     assert found == {1: ("MIT", ["MIT"]), 2: (None, []), 3: (None, ["MIT notice"]), 4: (None, []), 5: (None, [])}
 
 
+def test_licence_files_in_any_wrapping(spark):
+    paragraphs = licences.KNOWN_TEXTS["MIT"].split("\n\n")
+    rows = []
+    for width in (40, 60, 72, 76, 78, 80, 100, 10_000):
+        wrapped = [textwrap.fill(" ".join(p.split()), width) for p in paragraphs]
+        rows += [(width, "\n\n".join([*head, *wrapped])) for head in ([], ["MIT License", "Copyright (c) 2020 A. Person"], ["(c) 2020 A. Person"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.find_licences(table, licences.known_licences(spark)).collect()
+    assert [r.whole_text for r in found] == ["MIT"] * len(rows)
+
+
 def test_fingerprints_estimate_the_share_of_common_shingles(spark):
     random.seed(8)
     texts = [" ".join(random.choices([f"w{k}" for k in range(400)], k=n)) for n in (400, 300, 600, 90, 12)] + [None, "", "one word"]
