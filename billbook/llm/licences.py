@@ -77,6 +77,20 @@ THIS SOFTWARE.""",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 
+GNU_NOTICE = """This {what} is free software{sign} you can redistribute it and/or modify it under the terms of the GNU {name}
+General Public License as published by the Free Software Foundation{comma} either version {version} of the License, or (at
+your option) any later version."""
+# Paragraphs that the licences themselves recommend for source files.
+FILE_NOTICES = [
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at"""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("GPL-2.0", GNU_NOTICE.format(what="program", sign=";", name="", comma=";", version="2")),
+    ("GPL-3.0", GNU_NOTICE.format(what="program", sign=":", name="", comma=",", version="3")),
+    ("LGPL-2.1", GNU_NOTICE.format(what="library", sign=";", name="Lesser", comma=";", version="2.1")),
+]
+
 # A notice names its holder after a sign or a year; a line of a licence that merely begins with the word stays.
 COPYRIGHT_LINE = (
     r"(?m)^[ \t#/*;-]*+(?:(?:copyright|\(c\))[ \t:]*+(?:\(c\)|\u00a9|copyright\b|[\[<{]?(?:[0-9]{4}|yyyy|year)\b)[^\n]*"
@@ -104,7 +118,7 @@ def one_line(lines: Column) -> Column:
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licence texts: ``licence``, ``text``. A text has a row for each form in which it is usually copied."""
     full = {path.stem: path.read_text("utf-8") for path in sorted(TEXTS_FOLDER.glob("*.txt"))}
-    rows = [*KNOWN_TEXTS.items(), *full.items()]
+    rows = [*KNOWN_TEXTS.items(), *FILE_NOTICES, *full.items()]
     rows += [(name, text[: text.index(END_OF_TERMS) + len(END_OF_TERMS)]) for name, text in full.items() if END_OF_TERMS in text]
     rows += [(name, f"{title}\n\n{text}") for name, text in rows for title in TITLES.get(name, ())]
     return spark.createDataFrame(rows, "licence string, text string")

@@ -128,6 +128,15 @@ def test_licence_files_in_any_wrapping(spark):
     assert [r.whole_text for r in found] == ["MIT"] * len(rows)
 
 
+def test_full_texts_of_common_licences(spark):
+    head = "BSD License\n\nCopyright 2020, A. Person\nAll rights reserved.\n\n"
+    texts = {path.stem: path.read_text("utf-8") for path in licences.TEXTS_FOLDER.glob("*.txt")}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "Unlicense"} <= texts.keys()
+    rows = [(name, (head if "BSD" in name else "") + text.replace("[yyyy] [name of copyright owner]", "2020 A. Person")) for name, text in texts.items()]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark)).collect()
+    assert len(found) == len(rows) and all(r.whole_text == r.doc_id for r in found)
+
+
 def test_fingerprints_estimate_the_share_of_common_shingles(spark):
     random.seed(8)
     texts = [" ".join(random.choices([f"w{k}" for k in range(400)], k=n)) for n in (400, 300, 600, 90, 12)] + [None, "", "one word"]
