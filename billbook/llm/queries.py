@@ -7,7 +7,7 @@ digests; the operators themselves return them in full.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billbook.llm import (
@@ -38,13 +38,13 @@ def personal_data_found(spark: SparkSession, folder: str) -> DataFrame:
     """Entities of regular form in every document, counted and as a digest, and the places of all that were found."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
     regular = F.filter("entities", lambda e: e["by_form"])
-    counts = [
-        F.size(F.filter("entities", lambda e, kind=kind: e["by_form"] & (e["kind"] == kind))).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.KINDS
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("entities", lambda e: e["by_form"] & (e["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *counts,
+        *map(count, personal_data.KINDS),
         F.sha2(personal_data.spans_text(regular), 256).alias("base_sha256"),
         personal_data.spans_text(F.col("entities")).alias("spans"),
     )

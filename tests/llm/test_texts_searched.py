@@ -5,7 +5,7 @@ import random
 import re
 import textwrap
 
-from billbook.llm import decontamination, licences, personal_data, sketches, warc
+from billbook.llm import decontamination, licences, personal_data, queries, sketches, warc
 
 
 def luhn(digits):
@@ -60,6 +60,11 @@ def test_identifiers_in_groups_of_digits_are_redacted(spark):
     assert [clean[k] for k in range(10, 14)] == ["card number <CARD>.", "my phone <PHONE>, or", "my phone <PHONE> 3rd", "card number <CARD> <IP>"]
 
 
+def test_entities_are_counted_by_kind(spark, sf_small):
+    for row in queries.personal_data_found(spark, sf_small).collect():
+        assert row.n_email + row.n_ip + row.n_card + row.n_phone <= len(row.spans.split(","))
+
+
 def test_patterns_are_followed_until_nothing_is_new(spark):
     known = [n for n in map(str, range(4 * 10**15, 4 * 10**15 + 60)) if luhn(n)][:5]
     texts, last = [], []
