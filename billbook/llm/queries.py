@@ -1,7 +1,7 @@
-"""The operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""The operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
-Every function takes the session and the folder and returns one DataFrame with a
-row for each document or page. Long outputs, such as lists of spans, are given as
+Every function takes the session and the folder and returns one DataFrame, most of
+them with a row for each document or page. Long outputs, such as lists of spans, are given as
 digests; the operators themselves return them in full.
 """
 
@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billbook.llm import (
+    collocations,
     decontamination,
+    hard_negatives,
     language,
     language_model,
     licences,
     packing,
     personal_data,
+    sharding,
     simhash,
     sketches,
     toxicity,
@@ -115,3 +118,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages into web archives in the shared folder, and read every record back."""
     paths = warc.write_archives(_table(spark, folder, "pages"), warc.archive_folder(spark))
     return warc.read_archives(spark, paths)
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that hold together best in each language of the documents."""
+    return collocations.mine_phrases(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of near-equal bytes with every document's place in them."""
+    placed = sharding.shard_documents(_table(spark, folder, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def mined_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding. One label in seven is moved on by one, so that clusters are mixed."""
+    mixed = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    anchors = F.col("vec_id") % 50 == 0
+    return hard_negatives.mine_hard_negatives(_table(spark, folder, "embeddings"), anchors, label_column=mixed)
