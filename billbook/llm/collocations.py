@@ -8,8 +8,9 @@ a phrase of three words, the elements of a stripe add up to the count of its
 pair, pairs add up to words, and a stripe's largest element is the most frequent
 phrase that goes on from its pair.
 
-Merged stripes are kept as one row for each element. A prefix as common as "of
-the" so has its stripe spread over all tasks.
+Stripes are dealt into buckets by their prefix, and travel as compressed text. A
+very common prefix adds no more to its bucket than the different words after it.
+Only frequent phrases and the counts of words leave the merging tasks.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import islice
+from zlib import crc32
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billbook.functions.distributed import ordinal_within
 from billbook.llm.texts import ASCII_LOWER, utf8
-from billbook.session import checkpoint_dir
+from billbook.session import scratch_path
 
 MIN_COUNT = 10
 TOP_PHRASES = 2_000
@@ -35,9 +38,10 @@ END = b"."
 """Stands for the end of a piece. No word can hold it, as it separates pieces."""
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 TO_END = bytes.maketrans(PIECE_ENDS, END * len(PIECE_ENDS))
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 500_000
 """A task passes its stripes on after this many words, so that they need little memory."""
-ROWS_AT_ONCE = 50_000
+BUCKET_BYTES = 4 << 20
+"""Bytes of text whose stripes are merged at a time."""
 
 
 def piece_words(text: bytes) -> list[bytes]:
@@ -45,41 +49,96 @@ def piece_words(text: bytes) -> list[bytes]:
     return (text.translate(ASCII_LOWER).translate(TO_END) + END).replace(END, b" . . ").split()
 
 
-def count_stripes(documents: DataFrame, language: Column, text: Column) -> DataFrame:
-    """Merged stripes: ``lang``, the words ``w1`` and ``w2`` of the prefix, the word ``w3`` after it, and ``n``.
+def count_stripes(texts: DataFrame, buckets: int) -> DataFrame:
+    """Stripes of the columns ``lang`` and ``text`` (binary), by ``lang`` and ``bucket``, not yet merged.
 
-    A piece of text that ends early has the end mark for ``w2`` or ``w3``.
+    ``stripes`` has compressed lines of two words, the word after them and their
+    count. The end mark stands where a piece ends early.
     """
 
-    def stripes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(stripes: dict[str, Counter[tuple[bytes, bytes, bytes]]]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=1)
+        for lang, counts in stripes.items():
+            lines: defaultdict[int, list[bytes]] = defaultdict(list)
+            for (first, second, third), n in counts.items():
+                if first != END:
+                    prefix = first + b" " + second
+                    lines[crc32(prefix) % buckets].append(b"%b %b %d" % (prefix, third, n))
+            blobs = [compressor.compress(b"\n".join(sorted(part))) for part in lines.values()]
+            columns = [pa.array([lang] * len(blobs), pa.string()), pa.array(list(lines), pa.int32()), pa.array(blobs, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "bucket", "stripes"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stripes: defaultdict[str, Counter[tuple[bytes, bytes, bytes]]] = defaultdict(Counter)
         room = WORDS_AT_ONCE
         for batch in batches:
             for lang, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = piece_words(content.as_py())
-                while words:
-                    part, words = words[: room + 2], words[room:]
-                    stripes[lang].update(zip(part, part[1:], part[2:], strict=False))
-                    room -= len(part)
+                start = 0
+                while start < len(words):
+                    part = words[start : start + room + 2]
+                    stripes[lang].update(islice(zip(part, part[1:] + [END], part[2:] + [END, END], strict=True), room))
+                    start, room = start + room, room - len(part)
                     if room <= 0:
-                        yield from as_rows(stripes)
+                        yield from packed(stripes)
                         stripes.clear()
                         room = WORDS_AT_ONCE
-        yield from as_rows(stripes)
+        yield from packed(stripes)
 
-    def as_rows(stripes: dict[str, Counter[tuple[bytes, bytes, bytes]]]) -> Iterator[pa.RecordBatch]:
-        for lang, counts in stripes.items():
-            elements = ((*words, n) for words, n in counts.items() if words[0] != END)
-            while part := list(islice(elements, ROWS_AT_ONCE)):
-                *words, n = zip(*part, strict=True)
-                columns = [pa.array(column, pa.binary()).view(pa.string()) for column in words]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(part)), *columns, pa.array(n, pa.int64())], ["lang", "w1", "w2", "w3", "n"]
-                )
+    return texts.mapInArrow(counted, "lang string, bucket int, stripes binary")
+
+
+def merge_stripes(stripes: DataFrame, min_count: int) -> DataFrame:
+    """Counts from all stripes: ``lang``, the words ``w1``, ``w2`` and ``w3``, ``n`` and ``longer``.
 
-    texts = documents.select(language, text)
-    stripes = texts.mapInArrow(stripes_of, "lang string, w1 string, w2 string, w3 string, n long")
-    return stripes.groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
+    Phrases of three words, and of two (``w3`` is NULL), are given if they occur
+    ``min_count`` times; ``longer`` is the count of the most frequent such phrase
+    that goes on from a pair. Single words (``w2`` is NULL) are all given, once for
+    each bucket that holds some of their pairs.
+    """
+
+    def totals(lang: str, counts: Counter[bytes]) -> pa.RecordBatch:
+        pairs: Counter[bytes] = Counter()
+        longer: dict[bytes, int] = {}
+        words: Counter[bytes] = Counter()
+        rows = []
+        for phrase, n in counts.items():
+            pair, _, third = phrase.rpartition(b" ")
+            pairs[pair] += n
+            if n >= min_count and third != END:
+                longer[pair] = max(n, longer.get(pair, 0))
+                rows.append((*pair.split(b" "), third, n, None))
+        for pair, n in pairs.items():
+            first, _, second = pair.partition(b" ")
+            words[first] += n
+            if n >= min_count and second != END:
+                rows.append((first, second, None, n, longer.get(pair)))
+        rows += [(word, None, None, n, None) for word, n in words.items()]
+        columns = list(zip(*rows, strict=True))
+        texts = [pa.array(column, pa.binary()).view(pa.string()) for column in columns[:3]]
+        numbers = [pa.array(column, pa.int64()) for column in columns[3:]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(rows), pa.string()), *texts, *numbers], ["lang", "w1", "w2", "w3", "n", "longer"]
+        )
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, counts = None, Counter()
+        for batch in batches:
+            places = zip(batch.column("lang").to_pylist(), batch.column("bucket").to_pylist(), strict=True)
+            for here, blob in zip(places, batch.column("stripes"), strict=True):
+                if here != at:
+                    if counts:
+                        yield totals(at[0], counts)
+                    at, counts = here, Counter()
+                for line in zstandard.decompress(blob.as_py()).split(b"\n"):
+                    phrase, _, n = line.rpartition(b" ")
+                    counts[phrase] += int(n)
+        if counts:
+            yield totals(at[0], counts)
+
+    tasks = int(stripes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = stripes.repartition(tasks, "lang", "bucket").sortWithinPartitions("lang", "bucket")
+    return dealt.mapInArrow(merged, "lang string, w1 string, w2 string, w3 string, n long, longer long")
 
 
 def mine_phrases(
@@ -104,17 +163,18 @@ def mine_phrases(
     A NULL text has no words; a NULL language is ``und``. Repeated rows count each
     time. A table without frequent phrases gives no row.
     """
-    checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
     language = F.coalesce(F.col(language_column).cast("string"), F.lit("und")).alias("lang")
-    stripes = count_stripes(documents, language, utf8(text_column).alias("text")).checkpoint()
-    end = END.decode()
-    follows = F.when((F.col("w3") != end) & (F.col("n") >= min_count), F.col("n"))
-    pairs = stripes.groupBy("lang", "w1", "w2").agg(F.sum("n").alias("n"), F.max(follows).alias("longer")).checkpoint()
-    words = pairs.groupBy("lang", "w1").agg(F.sum("n").alias("n")).checkpoint()
+    texts = documents.select(language, utf8(text_column).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    path = scratch_path(spark, "phrases")
+    merge_stripes(count_stripes(texts, max(1, -(-size // BUCKET_BYTES))), min_count).write.parquet(path)
+    counts = spark.read.parquet(path)
 
     # Whatever is part of a frequent phrase is frequent itself.
-    triples = stripes.where((F.col("w3") != end) & (F.col("n") >= min_count)).withColumnRenamed("n", "a")
-    frequent = pairs.where((F.col("w2") != end) & (F.col("n") >= min_count)).withColumnRenamed("n", "a")
+    triples = counts.where("w3 is not null").select("lang", "w1", "w2", "w3", F.col("n").alias("a"))
+    frequent = counts.where("w2 is not null and w3 is null").select("lang", "w1", "w2", F.col("n").alias("a"), "longer")
+    words = counts.where("w2 is null").groupBy("lang", "w1").agg(F.sum("n").alias("n")).checkpoint()
     common = words.where(F.col("n") >= min_count)
 
     def count_of(word: str, out: str) -> DataFrame:

@@ -74,12 +74,13 @@ def shard_documents(
         size.alias("size"),
         F.crc32(content).alias("text_crc32"),
         *[F.nanvl(F.coalesce(d.cast("double"), F.lit(0.0)), F.lit(0.0)).alias(f"axis_{k}") for k, d in enumerate(dimensions)],
+        F.lit(0).alias("shard"),
     ).checkpoint()
     if shards is None:
         total = rows.agg(F.sum("size")).first()[0] or 0
         shards = max(1, -(-total // target_bytes))
     extent = [F.max(f"axis_{k}") - F.min(f"axis_{k}") for k in axes]
-    rows = rows.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    rows = rows.withColumn("leaves", F.lit(shards))
     for _ in range((shards - 1).bit_length()):
         nodes = rows.groupBy("shard").agg(
             F.sum("size").alias("node_bytes"), F.array_position(F.array(*extent), F.greatest(*extent, F.lit(0.0))).alias("widest")
