@@ -77,7 +77,7 @@ def count_stripes(texts: DataFrame, buckets: int) -> DataFrame:
                 start = 0
                 while start < len(words):
                     part = words[start : start + room + 2]
-                    stripes[lang].update(islice(zip(part, part[1:] + [END], part[2:] + [END, END], strict=True), room))
+                    stripes[lang].update(islice(zip(part, part[1:] + [END], part[2:] + [END, END], strict=False), room))
                     start, room = start + room, room - len(part)
                     if room <= 0:
                         yield from packed(stripes)
