@@ -161,10 +161,8 @@ def new_id(*parts) -> Column:
 
 def invoice_number_text(month_yyyymm: Column, sequence: Column) -> Column:
     """``INV-YYYYMM-NNNN``, padded to at least four digits and never truncated; NULL without a month."""
-    return F.when(
-        month_yyyymm.isNotNull() & sequence.isNotNull(),
-        F.format_string("INV-%s-%04d", month_yyyymm, sequence.cast("long")),
-    )
+    digits = sequence.cast("decimal(38,0)").cast("string")
+    return F.concat(F.lit("INV-"), month_yyyymm, F.lit("-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(4)), F.lit("0")))
 
 
 def transaction_id(ts: Column, seed: Column) -> Column:

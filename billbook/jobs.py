@@ -18,6 +18,7 @@ from billbook.functions.clock import DEFAULT_AS_OF
 from billbook.operators import (
     accounts,
     daily,
+    earnings,
     entitlements,
     events,
     invoicing,
@@ -27,6 +28,7 @@ from billbook.operators import (
     proration,
     quality,
     reports,
+    timeline,
 )
 from billbook.plans import daily_run, dashboards, loading
 from billbook.operators.outcome import Outcome
@@ -112,6 +114,41 @@ def run_unread_counts(spark: SparkSession, source: str) -> DataFrame:
     return reports.unread_counts(tables_for(spark, source))
 
 
+# Reports over time
+
+
+def run_mrr_movements(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return timeline.mrr_movements(tables_for(spark, source), as_of)
+
+
+def run_churn_rate_by_plan(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return timeline.churn_rate_by_plan(tables_for(spark, source), as_of)
+
+
+def run_subscription_timeline(spark: SparkSession, source: str) -> DataFrame:
+    return timeline.subscription_timeline(tables_for(spark, source))
+
+
+def run_revenue_recognition(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return earnings.revenue_recognition(tables_for(spark, source), as_of)
+
+
+def run_cohort_revenue(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return earnings.cohort_revenue(tables_for(spark, source), as_of)
+
+
+def run_account_statements(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return earnings.account_statements(tables_for(spark, source), as_of)
+
+
+def run_unbilled_service(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return earnings.unbilled_service(tables_for(spark, source), as_of)
+
+
+def run_billing_forecast(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return earnings.billing_forecast(tables_for(spark, source), as_of)
+
+
 # Ledgers
 
 

@@ -60,28 +60,25 @@ def invoice_month(created_at) -> F.Column:
     return F.date_format(created_at, "yyyyMM")
 
 
-MAX_NUMBER_DIGITS = 18
-
-
 def number_invoices(new: DataFrame, existing: DataFrame) -> DataFrame:
     """Assign gap-free invoice numbers to ``new`` (``id``, ``created_at``).
 
     Per month, numbering continues from the largest numeric suffix among
     existing numbers with exactly that month's prefix (0 if none), in
     ``(created_at, id)`` order. Numbers are padded to four digits, never cut.
-    Stored suffixes too long for a running number are ignored.
-    Returns ``new`` plus ``invoice_number``.
+    Only the numbers of those months are taken apart. Running numbers may have up
+    to 38 digits. Returns ``new`` plus ``invoice_number``.
     """
     with_month = new.withColumn("_month", invoice_month(F.col("created_at")))
     months = with_month.select("_month").distinct()
-    suffix = F.regexp_extract(F.col("invoice_number"), r"^INV-([0-9]{6})-([0-9]+)$", 2)
-    prefix_month = F.regexp_extract(F.col("invoice_number"), r"^INV-([0-9]{6})-([0-9]+)$", 1)
+    number = F.col("invoice_number")
+    suffix = F.regexp_extract(number, r"^INV-[0-9]{6}-([0-9]+)$", 1).try_cast("decimal(38,0)")
     bases = (
-        existing.select(prefix_month.alias("_month"), suffix.alias("_suffix"))
-        .where(F.col("_suffix") != "")
+        existing.where(number.startswith("INV-"))
+        .select(F.substring(number, 5, 6).alias("_month"), "invoice_number")
         .join(months, "_month", "left_semi")
         .groupBy("_month")
-        .agg(F.max(F.when(F.length("_suffix") <= MAX_NUMBER_DIGITS, F.col("_suffix")).cast("long")).alias("_base"))
+        .agg(F.max(suffix).alias("_base"))
     )
     numbered = ordinal_within(
         with_month, ["_month"], ["created_at", "id"], out="_seq", small_key_count=True
@@ -93,7 +90,7 @@ def number_invoices(new: DataFrame, existing: DataFrame) -> DataFrame:
         .withColumn(
             "invoice_number",
             invoice_number_text(
-                F.col("_month"), F.coalesce(F.col("_base"), F.lit(0)).cast("long") + F.col("_seq")
+                F.col("_month"), F.coalesce(F.col("_base"), F.lit(0)) + F.col("_seq")
             ),
         )
         .drop("_month", "_seq", "_base")

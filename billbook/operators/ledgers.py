@@ -10,6 +10,9 @@ promises one row per id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ INVOICE_COLUMNS = [f.name for f in INVOICES.fields]
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS.fields]
 HISTORY_COLUMNS = [f.name for f in SUBSCRIPTION_HISTORY.fields]
 NOTIFICATION_COLUMNS = [f.name for f in NOTIFICATIONS.fields]
+SPANS = (1, 8, 64, 512)
+"""Days to look back for the newest rows, before all rows are read."""
 
 
 def _key_column(keys: DataFrame, name: str) -> DataFrame:
@@ -314,46 +319,42 @@ def payment_details(
     )
 
 
-def recent_subscriptions(t: BillingTables, k: int = 10) -> DataFrame:
-    """The ``k`` latest-started subscriptions of any status with account and plan.
+def _newest(rows: DataFrame, time: str, k: int, valid: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``k`` newest rows that ``valid`` lets through, ties by id.
 
-    ``orderBy().limit(k)`` runs as a per-task top-k merged on one task, which
-    moves at most ``k`` rows per task.
+    Looks at the last day first and at ever longer spans until there are enough
+    rows, so that files of older rows are skipped and not joined with anything.
     """
+    newest = rows.agg(F.max(time)).first()[0]
+    for days in SPANS if newest is not None else ():
+        recent = rows.where(F.col(time) >= F.lit(newest - timedelta(days=days)))
+        if valid(recent).select("id").distinct().limit(k).count() == k:
+            rows = recent
+            break
+    return valid(rows).orderBy(F.desc(time), "id").limit(k)
+
+
+def recent_subscriptions(t: BillingTables, k: int = 10) -> DataFrame:
+    """The ``k`` latest-started subscriptions of any status with account and plan."""
     s = t.subscriptions.select("id", "user_id", "plan_id", "status", "started_at", "current_period_end")
-    return (
-        s.join(_accounts(t), "user_id", "inner")
-        .join(_plan_attrs(t, "name", "price"), "plan_id", "inner")
-        .orderBy(F.desc("started_at"), "id")
-        .limit(k)
-        .select("id", "status", "started_at", "current_period_end", "user_email", "full_name", "plan_name", "price")
+
+    def described(rows: DataFrame) -> DataFrame:
+        return rows.join(_accounts(t), "user_id", "inner").join(_plan_attrs(t, "name", "price"), "plan_id", "inner")
+
+    return _newest(s, "started_at", k, described).select(
+        "id", "status", "started_at", "current_period_end", "user_email", "full_name", "plan_name", "price"
     )
 
 
 def recent_payments(t: BillingTables, k: int = 10) -> DataFrame:
-    """The ``k`` latest payment attempts of any status, with invoice number and account.
+    """The ``k`` latest payment attempts of any status, with invoice number and account. Copies count once."""
 
-    Copies count once: the top ``k`` is taken over distinct ``(id, created_at)``
-    pairs of payments whose invoice and account exist, then the full rows of
-    just those ``k`` ids are fetched.
-    """
-    p = t.payments
-    keyed = (
-        p.select("id", "created_at", "invoice_id", "user_id")
-        .join(t.invoices.select(F.col("id").alias("invoice_id")), "invoice_id", "left_semi")
-        .join(t.users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-        .select("id", "created_at")
-        .distinct()
-        .orderBy(F.desc("created_at"), "id")
-        .limit(k)
-        .select("id")
-    )
-    rows = p.join(F.broadcast(keyed), "id", "left_semi").distinct()
-    return (
-        rows.join(_invoice_refs(t).drop("invoice_total"), "invoice_id", "inner")
-        .join(_accounts(t), "user_id", "inner")
-        .select(*PAYMENT_COLUMNS, "invoice_number", "user_email", "full_name")
-        .orderBy(F.desc("created_at"), "id")
+    def described(rows: DataFrame) -> DataFrame:
+        invoices = _invoice_refs(t).drop("invoice_total")
+        return rows.distinct().join(invoices, "invoice_id", "inner").join(_accounts(t), "user_id", "inner")
+
+    return _newest(t.payments, "created_at", k, described).select(
+        *PAYMENT_COLUMNS, "invoice_number", "user_email", "full_name"
     )
 
 
@@ -422,75 +423,10 @@ PLAN_DETAILS_SQL = """
 SELECT * FROM plans WHERE id IN (SELECT plan_id FROM subscriptions)
 """
 
-USER_SUBSCRIPTIONS_SQL = """
-SELECT s.id, s.user_id, s.plan_id, s.status, s.current_period_start, s.current_period_end, s.trial_end,
-       s.cancel_at_period_end, s.auto_renew, s.started_at,
-       p.name AS plan_name, p.price, p.billing_cycle, p.features
-FROM subscriptions s JOIN plans p ON p.id = s.plan_id
-WHERE s.status IN ('active', 'trial')
-ORDER BY s.started_at DESC, s.id
-"""
-
-ALL_SUBSCRIPTIONS_SQL = """
-SELECT s.id, s.user_id, s.plan_id, s.status, s.current_period_start, s.current_period_end, s.auto_renew,
-       u.email AS user_email, u.full_name, p.name AS plan_name
-FROM subscriptions s JOIN users u ON u.id = s.user_id JOIN plans p ON p.id = s.plan_id
-ORDER BY s.started_at DESC, s.id
-"""
-
-HISTORY_REPORT_SQL = """
-SELECT h.*, op.name AS old_plan_name, np.name AS new_plan_name
-FROM (SELECT DISTINCT * FROM subscription_history) h
-LEFT JOIN plans op ON op.id = h.old_plan_id
-LEFT JOIN plans np ON np.id = h.new_plan_id
-ORDER BY h.created_at DESC, h.id
-"""
-
 INVOICE_LINES_SQL = """
 SELECT * FROM invoice_items WHERE invoice_id IN (SELECT id FROM invoices) ORDER BY created_at, id
 """
 
-USER_PAYMENTS_SQL = """
-SELECT p.*, i.invoice_number, i.total AS invoice_total
-FROM (SELECT DISTINCT * FROM payments) p JOIN invoices i ON i.id = p.invoice_id
-ORDER BY p.created_at DESC, p.id
-"""
-
-SEARCH_PAYMENTS_SQL = """
-SELECT p.*, i.invoice_number, u.email AS user_email, u.full_name
-FROM (SELECT DISTINCT * FROM payments) p
-JOIN invoices i ON i.id = p.invoice_id
-JOIN users u ON u.id = p.user_id
-WHERE p.payment_status = 'completed' AND p.payment_method = 'qris'
-  AND p.created_at >= TIMESTAMPTZ '2023-12-01 00:00:00+00'
-  AND p.created_at < TIMESTAMPTZ '2024-01-01 00:00:00+00'
-ORDER BY p.created_at DESC, p.id
-"""
-
-PAYMENT_DETAILS_SQL = """
-SELECT p.*, i.invoice_number, i.total AS invoice_total, u.email AS user_email, u.full_name
-FROM (SELECT DISTINCT * FROM payments) p
-JOIN invoices i ON i.id = p.invoice_id
-JOIN users u ON u.id = p.user_id
-"""
-
-RECENT_SUBSCRIPTIONS_SQL = """
-SELECT s.id, s.status, s.started_at, s.current_period_end, u.email AS user_email, u.full_name,
-       p.name AS plan_name, p.price
-FROM subscriptions s JOIN users u ON u.id = s.user_id JOIN plans p ON p.id = s.plan_id
-ORDER BY s.started_at DESC, s.id
-LIMIT 10
-"""
-
-RECENT_PAYMENTS_SQL = """
-SELECT p.*, i.invoice_number, u.email AS user_email, u.full_name
-FROM (SELECT DISTINCT * FROM payments) p
-JOIN invoices i ON i.id = p.invoice_id
-JOIN users u ON u.id = p.user_id
-ORDER BY p.created_at DESC, p.id
-LIMIT 10
-"""
-
 NOTIFICATION_INBOX_SQL = """
 SELECT * FROM (
   SELECT n.*, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id)::INTEGER AS rank

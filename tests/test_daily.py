@@ -178,11 +178,12 @@ def test_backfill_resumes_and_renews_once_per_day(spark, t, scratch_dir):
         t.table(name).write.parquet(f"{source}/{name}.parquet")
     # Stop after two days, then resume over the whole range into the same folder.
     daily_billing_backfill(spark, source, f"{scratch_dir}/resumed", "2024-01-01", "2024-01-02")
-    marker = spark.read.parquet(f"{scratch_dir}/resumed/day=2024-01-01/renewed").count()
+    first_day = TableVersions.load(spark, f"{scratch_dir}/resumed/day=2024-01-01")
     resumed = daily_billing_backfill(spark, source, f"{scratch_dir}/resumed", "2024-01-01", "2024-01-05")
     fresh = daily_billing_backfill(spark, source, f"{scratch_dir}/fresh", "2024-01-01", "2024-01-05")
     assert sorted(map(tuple, resumed.collect()), key=repr) == sorted(map(tuple, fresh.collect()), key=repr)
-    assert spark.read.parquet(f"{scratch_dir}/resumed/day=2024-01-01/renewed").count() == marker
+    # Days that were complete were not run again.
+    assert TableVersions.load(spark, f"{scratch_dir}/resumed/day=2024-01-01") == first_day
     got = {r["id"]: r for r in fresh.collect()}
     # Ended Nov 22: renewed on Jan 1 (to Dec 22) and Jan 2 (to Jan 22), then no longer due.
     assert got["renew-70-behind"]["renewals"] == 2
@@ -191,8 +192,6 @@ def test_backfill_resumes_and_renews_once_per_day(spark, t, scratch_dir):
     assert got["forever-due"]["renewals"] == 0
     assert got["expire-active"]["status"] == "active"
     # Append-only tables grow by one delta folder per day instead of being rewritten.
-    from billbook.plans.changes import TableVersions
-
     last = TableVersions.load(spark, f"{scratch_dir}/fresh/day=2024-01-05")
     assert len(last.folders("notifications")) == 6
     assert len(last.folders("subscriptions")) == 1

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from billbook import jobs
 from billbook.operators import daily, entitlements, invoicing, ledgers, quality, reports
@@ -14,7 +15,6 @@ CASES = [
     (jobs.run_live_subscription_count, reports.LIVE_SUBSCRIPTION_COUNT_SQL, False),
     (jobs.run_total_revenue, reports.TOTAL_REVENUE_SQL, False),
     (jobs.run_current_month_revenue, reports.CURRENT_MONTH_REVENUE_SQL, False),
-    (jobs.run_plan_distribution, reports.PLAN_DISTRIBUTION_SQL, True),
     (jobs.run_subscription_status_counts, reports.SUBSCRIPTION_STATUS_COUNTS_SQL, False),
     (jobs.run_new_users_this_month, reports.NEW_USERS_THIS_MONTH_SQL, False),
     (jobs.run_monthly_revenue, reports.MONTHLY_REVENUE_SQL, True),
@@ -31,15 +31,7 @@ CASES = [
     (jobs.run_resolve_accounts, ledgers.RESOLVE_ACCOUNTS_SQL, False),
     (jobs.run_active_plans, ledgers.ACTIVE_PLANS_SQL, True),
     (jobs.run_plan_details, ledgers.PLAN_DETAILS_SQL, False),
-    (jobs.run_user_subscriptions, ledgers.USER_SUBSCRIPTIONS_SQL, True),
-    (jobs.run_all_subscriptions, ledgers.ALL_SUBSCRIPTIONS_SQL, True),
-    (jobs.run_history_report, ledgers.HISTORY_REPORT_SQL, True),
     (jobs.run_invoice_lines, ledgers.INVOICE_LINES_SQL, True),
-    (jobs.run_user_payments, ledgers.USER_PAYMENTS_SQL, True),
-    (jobs.run_search_payments, ledgers.SEARCH_PAYMENTS_SQL, True),
-    (jobs.run_payment_details, ledgers.PAYMENT_DETAILS_SQL, False),
-    (jobs.run_recent_subscriptions, ledgers.RECENT_SUBSCRIPTIONS_SQL, True),
-    (jobs.run_recent_payments, ledgers.RECENT_PAYMENTS_SQL, True),
     (jobs.run_notification_inbox, ledgers.NOTIFICATION_INBOX_SQL, False),
     (jobs.run_current_subscriptions, ledgers.CURRENT_SUBSCRIPTIONS_SQL, False),
     (jobs.run_conform_rows, quality.CONFORM_ROWS_SQL, False),
@@ -65,6 +57,114 @@ def test_matches_reference_sql(spark, folder, job, sql, ordered):
     assert_same(job(spark, source), source, sql, ordered=ordered and folder != "odd")
 
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def stored(spark, request):
+    """The tables, and functions that look up their rows by id in plain Python."""
+    t = jobs.tables_for(spark, os.path.join(data_root(), request.param))
+    by_id = {name: {r.id: r for r in t.table(name).collect()} for name in ("users", "plans", "subscriptions", "invoices")}
+    return t, by_id
+
+
+def plan_of(by_id, subscription_id):
+    subscription = by_id["subscriptions"].get(subscription_id)
+    plan = by_id["plans"].get(subscription.plan_id) if subscription else None
+    return plan and plan.name
+
+
+def check_rows(df, expected, newest_first=None):
+    found = [r.asDict() for r in df.collect()]
+    texts = [sorted(repr(sorted(r.items())) for r in rows) for rows in (found, expected)]
+    assert texts[0] == texts[1]
+    if newest_first:
+        times = [r[newest_first] for r in found if r[newest_first]]
+        assert times == sorted(times, reverse=True)
+
+
+def test_subscription_lists_look_up_accounts_and_plans(stored):
+    t, by_id = stored
+    live, everyone = [], []
+    for s in by_id["subscriptions"].values():
+        plan, user = by_id["plans"].get(s.plan_id), by_id["users"].get(s.user_id)
+        if plan and s.status in ("active", "trial"):
+            kept = {c: s[c] for c in ledgers.user_subscriptions(t).columns if c in s}
+            live.append(kept | {"plan_name": plan.name} | {c: plan[c] for c in ("price", "billing_cycle", "features")})
+        if plan and user:
+            kept = {c: s[c] for c in ledgers.all_subscriptions(t).columns if c in s}
+            everyone.append(kept | {"user_email": user.email, "full_name": user.full_name, "plan_name": plan.name})
+    check_rows(ledgers.user_subscriptions(t), live, "started_at")
+    check_rows(ledgers.all_subscriptions(t), everyone)
+    newest = sorted(
+        (s for s in by_id["subscriptions"].values() if s.plan_id in by_id["plans"] and s.user_id in by_id["users"] and s.started_at),
+        key=lambda s: (-s.started_at.timestamp(), s.id),
+    )
+    assert [r.id for r in ledgers.recent_subscriptions(t).collect()] == [s.id for s in newest[:10]]
+    few = t.replace(subscriptions=t.subscriptions.where(F.col("id").isin(*[s.id for s in newest[:3]], newest[-1].id)))
+    assert [r.id for r in ledgers.recent_subscriptions(few).collect()] == [*[s.id for s in newest[:3]], newest[-1].id]
+
+
+def test_invoice_lists_look_up_accounts_and_current_plans(stored):
+    t, by_id = stored
+    named = [r.asDict() | {"plan_name": plan_of(by_id, r.subscription_id)} for r in by_id["invoices"].values()]
+    check_rows(ledgers.user_invoices(t), named, "created_at")
+    known = []
+    for r in named:
+        if user := by_id["users"].get(r["user_id"]):
+            known.append(r | {"user_email": user.email, "full_name": user.full_name})
+    check_rows(ledgers.all_invoices(t), known, "created_at")
+    owed = ledgers.outstanding_invoices(t)
+    check_rows(owed, [r for r in known if r["status"] in ("sent", "overdue")])
+    dues = [r.due_date for r in owed.collect()]
+    assert dues == sorted(dues)
+
+
+def test_payment_lists_look_up_invoices_and_accounts(stored):
+    t, by_id = stored
+    mine, staff = [], []
+    for r in {r.id: r for r in t.payments.collect()}.values():
+        invoice, user = by_id["invoices"].get(r.invoice_id), by_id["users"].get(r.user_id)
+        if invoice:
+            mine.append(r.asDict() | {"invoice_number": invoice.invoice_number, "invoice_total": invoice.total})
+            if user:
+                staff.append(mine[-1] | {"user_email": user.email, "full_name": user.full_name})
+    check_rows(ledgers.user_payments(t), mine, "created_at")
+    check_rows(ledgers.payment_details(t), staff)
+    found = [{k: v for k, v in r.items() if k != "invoice_total"} for r in staff]
+    december = [
+        r for r in found
+        if (r["payment_status"], r["payment_method"]) == ("completed", "qris") and str(r["created_at"]).startswith("2023-12")
+    ]
+    check_rows(ledgers.search_payments(t, "completed", "qris", "2023-12-01", "2023-12-31"), december, "created_at")
+    newest = sorted((r for r in found if r["created_at"]), key=lambda r: (-r["created_at"].timestamp(), r["id"]))[:10]
+    assert [r.asDict() for r in ledgers.recent_payments(t).collect()] == newest
+
+
+def test_the_log_names_old_and_new_plans(stored):
+    t, by_id = stored
+    names = {k: p.name for k, p in by_id["plans"].items()} | {None: None}
+    rows = {r.id: r for r in t.subscription_history.collect()}.values()
+    expected = [
+        r.asDict() | {"old_plan_name": names.get(r.old_plan_id), "new_plan_name": names.get(r.new_plan_id)} for r in rows
+    ]
+    check_rows(ledgers.history_report(t), expected, "created_at")
+
+
+def test_live_subscriptions_are_counted_for_every_plan_on_sale(stored):
+    t, by_id = stored
+    live = [s.plan_id for s in by_id["subscriptions"].values() if s.status in ("active", "trial")]
+    found = reports.plan_distribution(t).collect()
+    counts = [(p.id, p.name, p.price, live.count(p.id)) for p in by_id["plans"].values() if p.is_active]
+    assert [tuple(r) for r in found] == sorted(counts, key=lambda r: (-r[3], r[0]))
+
+
+def test_staff_see_all_rows_and_others_their_own(stored):
+    t, by_id = stored
+    owner = next(iter(by_id["invoices"].values())).user_id
+    for role in ("admin", "finance"):
+        assert ledgers.scope_rows(t.invoices, "nobody", role).count() == len(by_id["invoices"])
+    own = {r.id for r in ledgers.scope_rows(t.invoices, owner, "user").collect()}
+    assert own == {k for k, r in by_id["invoices"].items() if r.user_id == owner}
+
+
 def test_monthly_revenue_bounds_and_types(spark, sf_small):
     df = jobs.run_monthly_revenue(spark, sf_small)
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
