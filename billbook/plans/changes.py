@@ -2,8 +2,11 @@
 
 Parquet has no multi-table commit, so a job never overwrites the folder it
 reads. It writes each changed table as a new version folder and records, in a
-small manifest, which folder holds the current version of every table. Each
-run writes below a folder of its own and overwrites nothing. A run that fails
+small manifest, which folders hold the current version of every table. Each
+run writes below a folder of its own and overwrites nothing. Tables whose rows are
+updated are kept in partitions such that what a job changes lies together: a daily
+run finds all due subscriptions in a few months' partitions. Only partitions that
+lose or change a row are written anew; the others keep their folders. A run that fails
 before its manifest is written left no version behind, and repeating it (ids
 are deterministic) writes the same rows again.
 """
@@ -15,19 +18,40 @@ import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from billbook.functions.billing import MONEY, WIDE_MONEY
+from billbook.functions.billing import LIVE_STATUSES, MONEY, OPEN_PAYMENT_STATUSES, OUTSTANDING_STATUSES, WIDE_MONEY
 from billbook.operators.outcome import Outcome
 from billbook.session import scratch_path
 from billbook.sources.schemas import STORED_TABLES
 from billbook.sources.tables import BillingTables
 
 MANIFEST = "_versions.json"
+PART = "part"
+COUNTS = "table_name string, rows_before long, inserted long, updated long, deleted long, rows_after long"
+
+
+def _by_month(day: str, *kinds: Column) -> Column:
+    return F.concat_ws("-", *kinds, F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none")))
+
+
+def partition_of(name: str) -> Column | None:
+    """The partition that a row of a table belongs to; None for tables without partitions."""
+    status = F.col("payment_status" if name == "payments" else "status")
+    if name == "subscriptions":
+        return F.when(status.isin(*LIVE_STATUSES), _by_month("current_period_end", F.lit("live"))).otherwise(F.lit("ended"))
+    if name == "invoices":
+        return _by_month("due_date", F.when(status.isin(*OUTSTANDING_STATUSES), status).otherwise("closed"))
+    if name == "payments":
+        return _by_month("created_at", F.when(status.isin(*OPEN_PAYMENT_STATUSES), "open").otherwise("closed"))
+    if name == "notifications":
+        return _by_month("created_at", F.when(F.col("is_read"), "read").otherwise("unread"))
+    return None
 
 
 def written_schema(name: str) -> T.StructType:
@@ -63,20 +87,44 @@ def apply_changes(old: DataFrame, upserts: DataFrame | None = None, deletes: Dat
 
     An upserted row replaces every old row with its id, exact copies included.
     """
-    touched = []
-    if upserts is not None:
-        touched.append(upserts.select("id"))
-    if deletes is not None:
-        touched.append(deletes.select(F.col(deletes.columns[0]).alias("id")))
-    if not touched:
+    if upserts is None and deletes is None:
         return old
-    ids = touched[0]
-    for more in touched[1:]:
-        ids = ids.unionByName(more)
-    kept = old.join(ids.distinct(), "id", "left_anti")
+    kept = old.join(_changed_ids(upserts, deletes), "id", "left_anti")
     return kept.unionByName(upserts.select(*old.columns)) if upserts is not None else kept
 
 
+def _changed_ids(upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
+    ids = [rows.select(F.col(column).alias("id")) for rows, column in (
+        (upserts, "id"), (deletes, deletes.columns[0] if deletes is not None else None),
+    ) if rows is not None]
+    return reduce(DataFrame.union, ids).distinct()
+
+
+def _write_partitions(
+    t: BillingTables, name: str, folders: list[str], upserts: DataFrame | None, deletes: DataFrame | None, path: str
+) -> list[str]:
+    """Write the partitions of a table that lose or change a row, and the new rows; return the table's folders.
+
+    New rows of other partitions are added to those as a further folder. A table
+    that has no partitions yet is written as a whole, once.
+    """
+    spark, schema = t.spark, written_schema(name)
+    held = {folder: folder.partition(f"/{PART}=")[2] for folder in folders}
+    old, kept = t.table(name), []
+    if all(held.values()):
+        ids = _changed_ids(upserts, deletes)
+        touched = {row[0] for row in old.join(ids, "id", "left_semi").select(partition_of(name)).distinct().collect()}
+        kept = [folder for folder in folders if held[folder] not in touched]
+        changed = [folder for folder in folders if held[folder] in touched]
+        old = spark.read.schema(schema).parquet(*changed) if changed else spark.createDataFrame([], schema)
+    rows = apply_changes(old, upserts, deletes).withColumn(PART, partition_of(name))
+    # Rows of a partition go to few files, and large partitions to several.
+    rows.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+    written = spark.read.schema(T.StructType([*schema.fields, T.StructField(PART, T.StringType())])).parquet(path)
+    parts = sorted(row[0] for row in written.select(PART).distinct().collect())
+    return kept + [f"{path}/{PART}={part}" for part in parts] or [path]
+
+
 def change_counts(
     name: str, old: DataFrame, upserts: DataFrame | None, deletes: DataFrame | None
 ) -> DataFrame:
@@ -172,7 +220,7 @@ def read_texts(spark: SparkSession, path: str) -> list[str]:
         return []
 
 
-def write_changes(
+def write_tables(
     t: BillingTables,
     base: TableVersions,
     changes: dict[str, DataFrame],
@@ -181,46 +229,55 @@ def write_changes(
     fmt: str = "parquet",
     appends: frozenset[str] | set[str] = frozenset(),
     run: str | None = None,
-) -> tuple[TableVersions, DataFrame]:
-    """Write every changed table as a new version below ``dest`` and return the versions and counts.
+) -> TableVersions:
+    """Write every changed table as a new version below ``dest`` and return the versions.
 
     Files go to the folder ``run``, by default a new one below ``dest``.
     Unchanged tables keep their current folders. Tables named in ``appends``
     only gain new rows (new ids), so only those rows are written, as a delta
-    folder added to the table's folders. The manifest is written last.
+    folder added to the table's folders. Of tables with partitions, only those
+    partitions are written that lose or change a row. The manifest is written last.
     ``fmt`` is ``parquet`` (the default, readable by ``TableVersions.tables``)
     or ``json`` for export.
     """
     deletes = deletes or {}
     run = run or new_run_folder(dest)
     paths = dict(base.paths)
-    counts = []
     for name in STORED_TABLES:
         if name not in changes and name not in deletes:
             continue
-        old = t.table(name)
-        upserts = changes.get(name)
-        removed = deletes.get(name)
+        upserts, removed = changes.get(name), deletes.get(name)
         path = os.path.join(run, name)
         if name in appends and removed is None and fmt == "parquet":
-            upserts.select(*old.columns).write.parquet(path)
+            upserts.select(*t.table(name).columns).write.parquet(path)
             paths[name] = base.folders(name) + [path]
+        elif partition_of(name) is not None and fmt == "parquet":
+            paths[name] = _write_partitions(t, name, base.folders(name), upserts, removed, path)
         else:
-            apply_changes(old, upserts, removed).write.format(fmt).save(path)
+            apply_changes(t.table(name), upserts, removed).write.format(fmt).save(path)
             paths[name] = path
-        counts.append(change_counts(name, old, upserts, removed))
-    spark = t.spark
     versions = TableVersions(paths, run)
-    versions.save(spark, dest)
-    if counts:
-        report = counts[0]
-        for c in counts[1:]:
-            report = report.unionByName(c)
-    else:
-        report = spark.createDataFrame(
-            [], "table_name string, rows_before long, inserted long, updated long, deleted long, rows_after long"
-        )
-    return versions, report
+    versions.save(t.spark, dest)
+    return versions
+
+
+def write_changes(
+    t: BillingTables,
+    base: TableVersions,
+    changes: dict[str, DataFrame],
+    deletes: dict[str, DataFrame] | None,
+    dest: str,
+    fmt: str = "parquet",
+    appends: frozenset[str] | set[str] = frozenset(),
+    run: str | None = None,
+) -> tuple[TableVersions, DataFrame]:
+    """Write the changed tables as ``write_tables`` does; return the versions and how many rows changed in each."""
+    versions = write_tables(t, base, changes, deletes, dest, fmt, appends, run)
+    deletes = deletes or {}
+    changed = [name for name in STORED_TABLES if name in changes or name in deletes]
+    counts = [change_counts(name, t.table(name), changes.get(name), deletes.get(name)) for name in changed]
+    none = t.spark.createDataFrame([], COUNTS)
+    return versions, reduce(DataFrame.unionByName, counts) if counts else none
 
 
 def write_outcome(

@@ -152,7 +152,7 @@ def test_write_changes_round_trip(spark, t, scratch_dir):
     versions, counts = write_changes(stored, base, changes, None, f"{scratch_dir}/v1")
     by_table = {r["table_name"]: r for r in counts.collect()}
     for name, rows in changes.items():
-        back = spark.read.parquet(versions.paths[name])
+        back = versions.tables(spark).table(name)
         expected = apply_changes(stored.table(name), rows)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
         assert by_table[name]["rows_after"] == back.count()
@@ -194,6 +194,29 @@ def test_backfill_resumes_and_renews_once_per_day(spark, t, scratch_dir):
     # Append-only tables grow by one delta folder per day instead of being rewritten.
     last = TableVersions.load(spark, f"{scratch_dir}/fresh/day=2024-01-05")
     assert len(last.folders("notifications")) == 6
-    assert len(last.folders("subscriptions")) == 1
+    assert sum("day=2024-01-01" in folder for folder in last.folders("subscriptions")) > 1
     notes = last.tables(spark).notifications
     assert notes.count() == notes.select("id").distinct().count()
+
+
+def test_a_run_leaves_untouched_partitions_alone(spark, t, scratch_dir):
+    from billbook.plans.daily_run import write_daily_run
+
+    base = TableVersions({name: f"{scratch_dir}/base/{name}" for name in S.STORED_TABLES})
+    for name in S.STORED_TABLES:
+        t.table(name).write.parquet(base.paths[name])
+    first = write_daily_run(spark, base, "2024-01-29 00:05:00", f"{scratch_dir}/v1")
+    second = write_daily_run(spark, first, "2024-01-31 00:05:00", f"{scratch_dir}/v2")
+
+    def parts(versions, name):
+        return {f.rpartition("=")[2]: f for f in versions.folders(name) if "/v1/" in f}
+
+    # Subscriptions due by then ended in these two months. Those that end later stay where they are.
+    before, after = parts(first, "subscriptions"), parts(second, "subscriptions")
+    assert before.keys() - after.keys() == {"live-2023-12", "live-2024-01"}
+    assert after.items() <= before.items() and "live-2024-02" in after
+    assert parts(first, "invoices").keys() - parts(second, "invoices").keys() == {"sent-2024-01"}
+    expected = daily.daily_billing_run(first.tables(spark), "2024-01-31 00:05:00").tables()
+    for name in ("subscriptions", "invoices", "invoice_items", "notifications", "subscription_history"):
+        found = second.tables(spark).table(name)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.table(name).select(*found.columns).collect()))
