@@ -120,8 +120,9 @@ def auto_invoices(
     operator: str = "auto_invoices",
     tax_rate: float = TAX_RATE,
     term_days: int = PAYMENT_TERM_DAYS,
+    numbered: bool = True,
 ) -> DataFrame:
-    """Automatic invoice per billing request, numbered after the stored invoices.
+    """Automatic invoice per billing request, numbered after the stored invoices unless ``numbered`` is false.
 
     ``requests``: ``request_id, ts, user_id, subscription_id, plan_id,
     period_start, period_end, proration_credit`` and optional ``description``.
@@ -161,8 +162,8 @@ def auto_invoices(
         ).alias("notes"),
         F.col("ts").cast("timestamp").alias("created_at"),
     )
-    numbered = number_invoices(rows, t.invoices)
-    return numbered.select("request_id", *INVOICE_COLUMNS)
+    rows = number_invoices(rows, t.invoices) if numbered else rows.withColumn("invoice_number", F.lit(None).cast("string"))
+    return rows.select("request_id", *INVOICE_COLUMNS)
 
 
 def create_invoices(t: BillingTables, requests: DataFrame) -> Outcome:
