@@ -187,11 +187,15 @@ def redact_personal_data(
     left as they are.
     """
     found = find_personal_data(documents, id_column, text_column).where(F.size("entities") > 0)
-    found = found.select(F.col("doc_id").alias("_found_id"), F.col("digest").alias("_found_digest"), F.col("entities").alias("_entities"))
-    found = found.dropDuplicates(["_found_id", "_found_digest"])
+    own = "_found"
+    while any(name.lower().startswith(own) for name in documents.columns):
+        own += "_"
+    found_id, found_digest, entities = f"{own}_id", f"{own}_digest", f"{own}_entities"
+    found = found.select(F.col("doc_id").alias(found_id), F.col("digest").alias(found_digest), F.col("entities").alias(entities))
+    found = found.dropDuplicates([found_id, found_digest])
     text = F.col(text_column)
     digest = F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
-    joined = documents.join(found, documents[id_column].eqNullSafe(found["_found_id"]) & (digest == found["_found_digest"]), "left")
+    joined = documents.join(found, documents[id_column].eqNullSafe(found[found_id]) & (digest == found[found_digest]), "left")
 
     def replace(done: Column, entity: Column) -> Column:
         between = F.substring(text, done["at"] + 1, F.greatest(entity["start"] - done["at"], F.lit(0)).cast("int"))
@@ -199,8 +203,8 @@ def redact_personal_data(
         return F.struct(F.concat(done["out"], between, mark).alias("out"), F.greatest(done["at"], entity["end"].cast("int")).alias("at"))
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    clean = F.aggregate("_entities", start, replace, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    hit = F.col("_entities").isNotNull()
+    clean = F.aggregate(entities, start, replace, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    hit = F.col(entities).isNotNull()
     done = joined.withColumn(text_column, F.when(hit, clean).otherwise(text))
     if length_column in documents.columns:
         done = done.withColumn(length_column, F.when(hit, F.length(text_column)).otherwise(F.col(length_column)))

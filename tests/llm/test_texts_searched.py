@@ -50,6 +50,13 @@ def test_trusted_patterns_reveal_identifiers_and_all_are_redacted(spark):
     assert clean[5].text == texts[5] and clean[6].text is None
 
 
+def test_redaction_keeps_columns_with_names_of_its_own(spark):
+    table = spark.createDataFrame(
+        [(1, "write to a@b.example", "x", 5, "y")], "doc_id long, text string, _entities string, _found_id int, _FOUND_digest string"
+    )
+    assert [tuple(r) for r in personal_data.redact_personal_data(table).collect()] == [(1, "write to <EMAIL>", "x", 5, "y")]
+
+
 def test_identifiers_in_groups_of_digits_are_redacted(spark):
     cards = ["4111 1111 1111 1111", "5500 0055 5555 5559", "6011 0000 0000 0004", "4012 8888 8888 1881", "3530 1113 3330 0000"]
     phones = ["+44 20 7946 0018", "+44 20 7946 0029", "+44 (20) 7946-0030", "+49 30 1234 5678", "+49 30 1234 5679"]
