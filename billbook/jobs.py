@@ -9,7 +9,7 @@ returns the job's result as a lazy DataFrame. Jobs that depend on the date take
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from billbook.operators import (
     reports,
     timeline,
 )
-from billbook.plans import daily_run, dashboards, loading
+from billbook.plans import daily_run, dashboards, loading, replay
 from billbook.operators.outcome import Outcome
 from billbook.plans.changes import TableVersions, apply_requests, stored_under
 from billbook.session import configure_session, scratch_path
@@ -485,8 +485,10 @@ def run_seed_plans(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> Dat
     return catalog.seed_plans(tables_for(spark, source).plans, as_of)
 
 
-def run_replay_request_log(spark: SparkSession, source: str) -> DataFrame:
-    """Outcome counts of replaying every request log in time order from the stored state."""
-    from billbook.plans import replay
-
-    return replay.replay_request_log(tables_for(spark, source)).result
+def run_replay_request_log(
+    spark: SparkSession, source: str, dest: str | None = None, window_ends: Sequence = (DEFAULT_AS_OF,)
+) -> DataFrame:
+    """Rebuild the billing tables below ``dest`` from all request logs and daily runs; return what changed per table."""
+    logs, base = tables_for(spark, source), TableVersions.of_source(source)
+    rebuilt = replay.replay_requests(spark, logs, base, dest or scratch_path(spark, "replay"), window_ends)
+    return replay.compare_versions(spark, base, rebuilt)

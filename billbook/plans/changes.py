@@ -55,9 +55,9 @@ def partition_of(name: str) -> Column | None:
 
 
 def written_schema(name: str) -> T.StructType:
-    """Schema of a table that jobs have written: invoices and their lines hold amounts of any size."""
+    """Schema of a table that jobs have written: invoices, their lines and payments hold amounts of any size."""
     fields = STORED_TABLES[name].fields
-    if name not in ("invoices", "invoice_items"):
+    if name not in ("invoices", "invoice_items", "payments"):
         return T.StructType(fields)
     return T.StructType([T.StructField(f.name, WIDE_MONEY if f.dataType == MONEY else f.dataType) for f in fields])
 

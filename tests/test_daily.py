@@ -220,3 +220,37 @@ def test_a_run_leaves_untouched_partitions_alone(spark, t, scratch_dir):
     for name in ("subscriptions", "invoices", "invoice_items", "notifications", "subscription_history"):
         found = second.tables(spark).table(name)
         assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.table(name).select(*found.columns).collect()))
+
+
+def test_replay_rebuilds_a_subscribers_history(spark, t, scratch_dir):
+    """Requests made up for the test: subscribe, start a payment, have it approved, and be renewed a month later."""
+    from billbook import jobs
+    from billbook.functions.billing import new_id
+
+    def made_id(*parts):
+        return spark.range(1).select(new_id(*parts)).first()[0]
+
+    for name in S.STORED_TABLES:
+        t.table(name).write.parquet(f"{scratch_dir}/source/{name}.parquet")
+    at = dt.datetime(2024, 1, 10, 10)
+    invoice, payment = made_id("subscribe", "invoices", "r1"), made_id("admit_payments", "payments", "r2")
+    requests = {
+        "registrations": dict(request_id="r0", ts=at, email="new@example.com", full_name="New"),
+        "subscription_requests": dict(
+            request_id="r1", ts=at, kind="subscribe", user_id="u18", plan_id="p-month", actor_id="u18", actor_role="user"),
+        "payment_requests": dict(request_id="r2", ts=at + dt.timedelta(minutes=5), user_id="u18", invoice_id=invoice, payment_method="qris"),
+        "payment_decisions": dict(request_id="r3", ts=at + dt.timedelta(minutes=9), payment_id=payment, actor_id="staff"),
+    }
+    for name, values in requests.items():
+        schema = S.REQUEST_LOGS[name]
+        spark.createDataFrame([row(schema, **values)], schema).write.parquet(f"{scratch_dir}/source/{name}.parquet")
+    ends = ["2024-01-10 23:00:00", "2024-02-10 00:05:00"]
+    changed = {r.table_name: r for r in jobs.run_replay_request_log(spark, f"{scratch_dir}/source", f"{scratch_dir}/new", ends).collect()}
+    after = TableVersions.load(spark, f"{scratch_dir}/new").tables(spark)
+    (subscription,) = after.subscriptions.where("user_id = 'u18'").collect()
+    assert (subscription.status, subscription.current_period_end) == ("active", D(2024, 3, 10))
+    bills = after.invoices.where("user_id = 'u18'").orderBy("created_at").collect()
+    assert [(b.id == invoice, b.status, b.period_start) for b in bills] == [(True, "paid", D(2024, 1, 10)), (False, "sent", D(2024, 2, 10))]
+    assert [(p.id, p.payment_status) for p in after.payments.collect()] == [(payment, "completed")]
+    assert [r.action for r in after.subscription_history.where("user_id = 'u18'").orderBy("created_at").collect()] == ["created", "activated", "renewed"]
+    assert (changed["users"].added, changed["users"].changed, changed["payments"].rows_after) == (1, 0, 1)
