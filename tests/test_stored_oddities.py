@@ -35,10 +35,10 @@ def test_payment_revives_a_subscription_without_status(spark, sf_small):
     assert [s.status for s in outcome.changes["subscriptions"].collect()] == ["active"]
 
 
-def test_overlong_invoice_numbers_are_ignored(spark):
+def test_numbers_continue_after_any_that_has_up_to_38_digits(spark):
     stored = spark.createDataFrame([("INV-202401-0007",), ("INV-202401-" + "9" * 20,), ("INV-202401-" + "9" * 60,)], "invoice_number string")
     new = spark.sql("select 'a' id, timestamp'2024-01-05 00:00:00' created_at")
-    assert invoicing.number_invoices(new, stored).first().invoice_number == "INV-202401-0008"
+    assert invoicing.number_invoices(new, stored).first().invoice_number == "INV-202401-1" + "0" * 20
 
 
 def test_failed_attempts_before_the_first_success(spark, sf_small):

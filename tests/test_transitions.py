@@ -203,21 +203,21 @@ def test_repartitioning_requests_changes_nothing(spark, sf_mid):
     assert a == b
 
 
-def test_replay_summary_accounts_for_every_request(spark, sf_mid):
-    from billbook.plans.replay import replay_request_log
-
-    t = jobs.tables_for(spark, sf_mid)
-    summary = rows(replay_request_log(t).result)
-    totals, accepted = {}, {}
-    for r in summary:
-        totals[r["log"]] = totals.get(r["log"], 0) + r["requests"]
-        if r["outcome"] == "accepted":
-            accepted[r["log"]] = accepted.get(r["log"], 0) + r["requests"]
+def test_replay_accounts_for_every_request(spark, sf_small, scratch_dir):
+    t = jobs.tables_for(spark, sf_small)
+    changed = {r.table_name: r for r in jobs.run_replay_request_log(spark, sf_small, scratch_dir).collect()}
+    accepted = {}
     for log in ("registrations", "payment_requests", "payment_decisions", "subscription_requests"):
-        assert totals[log] == t.table(log).select("request_id").distinct().count()
-    assert accepted["registrations"] == jobs.run_register_users(spark, sf_mid).where("reason is null").count()
-    interleaved = payments.admit_payments(t, t.payment_requests, decisions=t.payment_decisions).result
-    assert accepted["payment_requests"] == interleaved.where("reason is null").count()
+        results = spark.read.parquet(os.path.join(scratch_dir, "results", log))
+        assert rows(results.select("request_id").orderBy("request_id")) == rows(
+            t.table(log).select("request_id").distinct().orderBy("request_id")
+        )
+        accepted[log] = results.where("reason is null").count()
+    assert accepted["registrations"] == jobs.run_register_users(spark, sf_small).where("reason is null").count()
+    assert accepted["registrations"] == changed["users"].added
+    assert accepted["payment_requests"] == changed["payments"].added
+    for r in changed.values():
+        assert r.rows_after >= r.added and r.rows_before <= r.rows_after + r.changed * 2
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
