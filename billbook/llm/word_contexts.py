@@ -2,8 +2,8 @@
 
 A word's code is the first bits of its hash. For each bit of the code, several
 predictors look up how often it was 0 or 1 so far: among all words, after words
-that end alike, and after the same word. The counts lie in hashed tables of a
-fixed size and cover every training text. The predictors' votes are added up as
+that end alike, and after the same word. The last two keep their counts in hashed
+tables of a fixed size. All counts cover every training text. The predictors' votes are added up as
 log-odds. A gate picks the weights: which bit is due, and how often the last two
 contexts were seen. Weights are learnt online, one small step after each group
 of words, with every word taken off the counts that predict it.
@@ -18,25 +18,29 @@ import numpy as np
 
 CODE_BITS = 16
 SLOT_BITS = 21
-"""Each predictor's table has two to this power entries."""
-PREDICTORS = 3
+"""Each hashed table has two to this power entries."""
+TABLES = 2
+PREDICTORS = 1 + TABLES
 LEVELS = 6
 GATES = CODE_BITS * LEVELS * LEVELS
 PRIOR = 0.2
+STEPS = 2048
+"""Log-odds are kept as whole numbers of this part of one."""
 WORDS_AT_ONCE = 1 << 15
 WORDS_PER_STEP = 1 << 12
 
 
 class WordMix(NamedTuple):
-    """Log-odds and gate level of every slot of every predictor, and the weights of each gate."""
+    """Log-odds by code alone, log-odds and gate level of every slot of both tables, and the weights of each gate."""
 
+    alone: np.ndarray
     odds: np.ndarray
     level: np.ndarray
     weights: np.ndarray
 
 
 class Line(NamedTuple):
-    """Words in the order of their texts: the code of each and, for every predictor, a hash of its context."""
+    """Words in the order of their texts: the code of each and, for both tables, a hash of its context."""
 
     codes: np.ndarray
     contexts: np.ndarray
@@ -64,24 +68,32 @@ def line_of(keys: np.ndarray, endings: np.ndarray, end_key: int) -> Line:
     last = keys == np.uint64(end_key & 0xFFFFFFFFFFFFFFFF)
     ending = (_before(endings, last) + np.uint32(1)) * np.uint32(0x9E3779B1)
     word = (_before(folded, last) + np.uint32(2)) * np.uint32(0x85EBCA6B)
-    return Line((keys >> np.uint64(64 - CODE_BITS)).astype(np.uint32), np.stack([np.zeros_like(word), ending, word]))
+    return Line((keys >> np.uint64(64 - CODE_BITS)).astype(np.uint32), np.stack([ending, word]))
 
 
-def _slots(line: Line, place: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of every predictor and the value of the code bit at ``place``."""
+def _slots(line: Line, place: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number that the code's bits before ``place`` make, the slots in both tables, and the value of the bit there."""
     node = (line.codes >> np.uint32(CODE_BITS - place)) | np.uint32(1 << place)
     hashed = (line.contexts ^ (node * np.uint32(0xC2B2AE35))) * np.uint32(0x2C1B3C6D)
     hashed ^= hashed >> np.uint32(15)
     hashed *= np.uint32(0x297A2D39)
-    return hashed >> np.uint32(32 - SLOT_BITS), (line.codes >> np.uint32(CODE_BITS - 1 - place)) & np.uint32(1)
+    return node, hashed >> np.uint32(32 - SLOT_BITS), (line.codes >> np.uint32(CODE_BITS - 1 - place)) & np.uint32(1)
+
+
+def alone_counts(tokens: np.ndarray) -> np.ndarray:
+    """Zeros and ones of every bit by the bits before it, from how many training tokens have each code."""
+    found = np.zeros((2, 1 << CODE_BITS))
+    for place in range(CODE_BITS):
+        found[:, 1 << place : 2 << place] = tokens.reshape(1 << place, 2, -1).sum(axis=2).T
+    return found
 
 
 def add_up(line: Line, seen: np.ndarray) -> None:
-    """Add the words to ``seen``, which counts zeros and ones side by side for every slot of every predictor."""
+    """Add the words to ``seen``, which counts zeros and ones side by side for every slot of both tables."""
     for part in line.parts(WORDS_AT_ONCE * 8):
         found = [_slots(part, place) for place in range(CODE_BITS)]
-        for k in range(PREDICTORS):
-            pairs = np.concatenate([slots[k] * np.uint32(2) + bit for slots, bit in found])
+        for k in range(TABLES):
+            pairs = np.concatenate([slots[k] * np.uint32(2) + bit for _, slots, bit in found])
             seen[k] += np.bincount(pairs, minlength=2 << SLOT_BITS).astype(seen.dtype)
 
 
@@ -98,15 +110,15 @@ def first_weights() -> np.ndarray:
     return np.full((GATES, PREDICTORS), 1 / PREDICTORS)
 
 
-def learn(line: Line, zeros: np.ndarray, ones: np.ndarray, weights: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
+def learn(line: Line, alone: np.ndarray, seen: np.ndarray, weights: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
     """Refine the weights on words that the counts hold. ``squares`` and ``uses`` keep what each gate has gone through."""
     for part in line.parts(WORDS_PER_STEP):
         for place in range(CODE_BITS):
-            slots, bit = _slots(part, place)
-            one = np.stack([ones[k][s] for k, s in enumerate(slots)]) - bit
-            zero = np.stack([zeros[k][s] for k, s in enumerate(slots)]) - (1 - bit.astype(np.float32))
+            node, slots, bit = _slots(part, place)
+            zero = np.stack([alone[0][node], *(seen[k][s * 2] for k, s in enumerate(slots))]) - (1 - bit.astype(np.float32))
+            one = np.stack([alone[1][node], *(seen[k][s * 2 + 1] for k, s in enumerate(slots))]) - bit
             odds = np.log((one + PRIOR) / (zero + PRIOR))
-            gate = _gate(place, _levels(one[1] + zero[1]), _levels(one[2] + zero[2]))
+            gate = _gate(place, *_levels(one[1:] + zero[1:]))
             error = bit - 1 / (1 + np.exp(-np.einsum("nk,kn->n", weights[gate], odds)))
             uses += np.bincount(gate, minlength=GATES)
             for k in range(PREDICTORS):
@@ -115,23 +127,28 @@ def learn(line: Line, zeros: np.ndarray, ones: np.ndarray, weights: np.ndarray,
                 weights[:, k] += 0.1 * slope / np.sqrt(squares[:, k])
 
 
-def mix_of(zeros: np.ndarray, ones: np.ndarray, weights: np.ndarray) -> WordMix:
-    odds = np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR)), dtype=np.float32)
-    return WordMix(odds, _levels(zeros[1:] + ones[1:]), np.ascontiguousarray(weights.T, np.float32))
+def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(np.log((ones + PRIOR) / (zeros + PRIOR)) * STEPS), -32767, 32767).astype(np.int16)
+
+
+def mix_of(alone: np.ndarray, seen: np.ndarray, weights: np.ndarray) -> WordMix:
+    zeros, ones = seen[:, 0::2], seen[:, 1::2]
+    return WordMix(_odds(*alone), _odds(zeros, ones), _levels(zeros + ones), np.ascontiguousarray(weights.T, np.float32))
 
 
 def code_log10(line: Line, mix: WordMix) -> np.ndarray:
     """The log10 probability of each word's code after the words before it."""
     found = []
+    weights = mix.weights / np.float32(STEPS)
     for part in line.parts(WORDS_AT_ONCE):
-        total = np.zeros(len(part.codes))
+        total = np.zeros(len(part.codes), np.float32)
         for place in range(CODE_BITS):
-            slots, bit = _slots(part, place)
-            gate = _gate(place, mix.level[0][slots[1]], mix.level[1][slots[2]])
-            mixed = mix.weights[0][gate] * mix.odds[0][slots[0]]
-            for k in range(1, PREDICTORS):
-                mixed += mix.weights[k][gate] * mix.odds[k][slots[k]]
-            wrong = np.clip(mixed * (1 - 2 * bit.astype(np.float32)), -30, 30)
-            total -= np.log1p(np.exp(wrong))
-        found.append(total)
+            node, slots, bit = _slots(part, place)
+            gate = _gate(place, *(mix.level[k].take(s) for k, s in enumerate(slots)))
+            mixed = weights[0].take(gate) * mix.alone.take(node)
+            for k, s in enumerate(slots):
+                mixed += weights[k + 1].take(gate) * mix.odds[k].take(s)
+            mixed *= 1 - 2 * bit.astype(np.float32)
+            total -= np.log1p(np.exp(np.clip(mixed, -30, 30, out=mixed), out=mixed), out=mixed)
+        found.append(total.astype(float))
     return np.concatenate(found) / np.log(10) if found else np.zeros(0)
