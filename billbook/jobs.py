@@ -446,19 +446,17 @@ def run_stream(
 ) -> DataFrame:
     """Apply a request log read as a stream until it is drained; return every request's final result.
 
-    ``log_path`` (a folder or glob of request files) defaults to the
-    ``<log>.parquet`` files of ``source``; ``dest`` and ``checkpoint`` default
+    ``log_path`` (a folder or glob of request files) defaults to
+    ``<log>.parquet`` in ``source``, a file or a folder of files; ``dest`` and ``checkpoint`` default
     to a fresh folder under the checkpoint folder. Calling again with the same
     ``dest`` and ``checkpoint`` resumes.
     """
     t = tables_for(spark, source)
     dest = dest or scratch_path(spark, f"stream-{log}")
     checkpoint = checkpoint or os.path.join(dest, "_checkpoint")
-    if log_path is None:
-        path, glob = source, f"{log}.parquet"
-    else:
-        path, glob = log_path, None
-    streaming.stream_requests(spark, t, log, path, dest, checkpoint, max_files_per_trigger, glob)
+    # A pattern, as a stream cannot start from the path of a single file: it matches the log as a file or as a folder of files.
+    path = log_path or os.path.join(source, f"{log}.{{parquet}}")
+    streaming.stream_requests(spark, t, log, path, dest, checkpoint, max_files_per_trigger)
     return streaming.current_results(spark, dest).select(*STREAM_COLUMNS[log])
 
 
