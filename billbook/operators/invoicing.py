@@ -239,6 +239,7 @@ def manual_invoices(
     of the subscription is not checked. Created invoices are drafts with
     total = subtotal + tax - discount (may be negative), due after
     ``due_days`` or seven days when it is NULL or 0, with no period or lines.
+    Amounts have a type that also holds the total of the largest ones.
     """
     r = requests.distinct()
     users = t.users.select(F.col("id").alias("user_id")).distinct().withColumn("_user_ok", F.lit(True))
@@ -257,8 +258,8 @@ def manual_invoices(
         .when(F.col("_sub_ok").isNull(), "unknown_subscription")
     )
     ok = reason.isNull()
-    tax = F.coalesce(F.col("tax"), F.lit(0)).cast(MONEY)
-    discount = F.coalesce(F.col("discount"), F.lit(0)).cast(MONEY)
+    tax = F.coalesce(F.col("tax"), F.lit(0)).cast(WIDE_MONEY)
+    discount = F.coalesce(F.col("discount"), F.lit(0)).cast(WIDE_MONEY)
     days = F.coalesce(F.nullif(F.col("due_days"), F.lit(0)), F.lit(term_days))
 
     def accepted(c):
@@ -269,10 +270,10 @@ def manual_invoices(
         reason.alias("reason"),
         accepted(F.col("user_id")).alias("user_id"),
         accepted(F.col("subscription_id")).alias("subscription_id"),
-        accepted(F.col("subtotal").cast(MONEY)).alias("subtotal"),
+        accepted(F.col("subtotal").cast(WIDE_MONEY)).alias("subtotal"),
         accepted(tax).alias("tax"),
         accepted(discount).alias("discount"),
-        accepted((F.col("subtotal") + tax - discount).cast(MONEY)).alias("total"),
+        accepted((F.col("subtotal") + tax - discount).cast(WIDE_MONEY)).alias("total"),
         accepted(F.lit("draft")).alias("status"),
         accepted(F.date_add(F.to_date("ts"), days)).alias("due_date"),
     )

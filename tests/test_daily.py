@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from billbook.operators import daily
+from billbook.operators import daily, invoicing
 from billbook.plans.changes import TableVersions, apply_changes, change_counts, write_changes
 from billbook.sources import schemas as S
 from billbook.sources.tables import BillingTables
@@ -254,3 +254,12 @@ def test_replay_rebuilds_a_subscribers_history(spark, t, scratch_dir):
     assert [(p.id, p.payment_status) for p in after.payments.collect()] == [(payment, "completed")]
     assert [r.action for r in after.subscription_history.where("user_id = 'u18'").orderBy("created_at").collect()] == ["created", "activated", "renewed"]
     assert (changed["users"].added, changed["users"].changed, changed["payments"].rows_after) == (1, 0, 1)
+
+
+def test_manual_invoices_hold_totals_beyond_the_price_type(spark):
+    t = tables(spark, [("s1", "u1", "p-month", "active", D(2024, 1, 31), True)])
+    rows = [("r1", T0, "u1", "s1", Decimal("95000000.00"), Decimal("10450000.00"), None, 0)]
+    kinds = "subtotal decimal(10,2), tax decimal(10,2), discount decimal(10,2), due_days int"
+    requests = spark.createDataFrame(rows, f"request_id string, ts timestamp, user_id string, subscription_id string, {kinds}")
+    made = invoicing.manual_invoices(t, requests).first()
+    assert (made.reason, made.total, made.due_date) == (None, Decimal("105450000.00"), D(2023, 1, 8))
