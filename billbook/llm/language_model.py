@@ -47,8 +47,8 @@ PRIOR = 0.4
 HASH_SEED = 42
 FREQUENT_WORDS = 1 << 20
 """Words whose exact counts are sent to all tasks; texts with rarer words are joined with the counts of these first."""
-LEARNT_SHARE = 8
-"""Weights are learnt on one in so many training texts and different words, picked by their hashes."""
+LEARNERS = 8
+"""Tasks that learn weights for each one that counts: they send far less, and learning takes longer."""
 WORDS_PER_TASK = 4_000_000
 TOKENS_PER_TASK = 32_000_000
 """Each task that counts contexts sends a whole set of tables, so it takes this much text."""
@@ -331,8 +331,7 @@ def _learn_spelling(counts: DataFrame, vocabulary: int) -> MixingModel:
         words = [word for batch in batches for word in batch.column("word").to_pylist()]
         yield _sent_weights(*learn_weights(words, *_unpacked(shared.value, shape)))
 
-    chosen = counts.where(F.pmod("key", F.lit(LEARNT_SHARE)) == 0).select("word").coalesce(tasks)
-    weights = _average(chosen.mapInArrow(learn, WEIGHTS), np.full((GATES, len(ORDERS)), 1 / len(ORDERS)))
+    weights = _average(counts.select("word").coalesce(LEARNERS * tasks).mapInArrow(learn, WEIGHTS), np.full((GATES, len(ORDERS)), 1 / len(ORDERS)))
     shared.unpersist()
     ones, totals = seen
     odds = np.log((ones + PRIOR) / (np.maximum(totals - ones, 0) + PRIOR)).astype(np.float32)
@@ -357,14 +356,12 @@ def _learn_following(texts: DataFrame, leaves: Leaves) -> word_contexts.WordMix:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = word_contexts.first_weights()
         squares, uses = np.ones_like(weights), np.zeros(len(weights))
-        alone, packed = shared.value
-        seen = _unpacked(packed, shape)
+        alone, seen = shared.value[0].astype(np.float32), _unpacked(shared.value[1], shape)
         for line in _lines(batches):
             word_contexts.learn(line, alone, seen, weights, squares, uses)
         yield _sent_weights(weights, uses)
 
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(LEARNT_SHARE)) == 0).coalesce(tasks)
-    weights = _average(chosen.mapInArrow(learn, WEIGHTS), word_contexts.first_weights())
+    weights = _average(texts.coalesce(LEARNERS * tasks).mapInArrow(learn, WEIGHTS), word_contexts.first_weights())
     shared.unpersist()
     return word_contexts.mix_of(alone, seen, weights)
 

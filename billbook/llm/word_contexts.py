@@ -115,11 +115,13 @@ def learn(line: Line, alone: np.ndarray, seen: np.ndarray, weights: np.ndarray,
     for part in line.parts(WORDS_PER_STEP):
         for place in range(CODE_BITS):
             node, slots, bit = _slots(part, place)
-            zero = np.stack([alone[0][node], *(seen[k][s * 2] for k, s in enumerate(slots))]) - (1 - bit.astype(np.float32))
+            bit = bit.astype(np.float32)
+            zero = np.stack([alone[0][node], *(seen[k][s * 2] for k, s in enumerate(slots))]) - (1 - bit)
             one = np.stack([alone[1][node], *(seen[k][s * 2 + 1] for k, s in enumerate(slots))]) - bit
             odds = np.log((one + PRIOR) / (zero + PRIOR))
             gate = _gate(place, *_levels(one[1:] + zero[1:]))
-            error = bit - 1 / (1 + np.exp(-np.einsum("nk,kn->n", weights[gate], odds)))
+            mixed = (weights.T.astype(np.float32).take(gate, axis=1) * odds).sum(axis=0)
+            error = bit - 1 / (1 + np.exp(-mixed))
             uses += np.bincount(gate, minlength=GATES)
             for k in range(PREDICTORS):
                 slope = np.bincount(gate, error * odds[k], GATES)

@@ -126,3 +126,9 @@ def test_a_long_word_costs_its_spelling_only_where_it_is_new(spark):
     new = np.array([-1400.0, -1400.0])
     once, twice = (language_model.text_log10(new[:n], np.zeros(n, int)) for n in (1, 2))
     assert once < -1400 < -1399 > twice > once - 5
+
+
+def test_every_training_text_refines_the_mixing_weights(spark):
+    for text in ("one two three two one", "four five six five four", "seven eight nine eight seven"):
+        model = language_model.train_language_model(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+        assert not np.allclose(model.following.weights, language_model.word_contexts.first_weights().T)
