@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from billbook.operators import daily, invoicing
+from billbook.plans import replay
 from billbook.plans.changes import TableVersions, apply_changes, change_counts, write_changes
 from billbook.sources import schemas as S
 from billbook.sources.tables import BillingTables
@@ -263,3 +264,11 @@ def test_manual_invoices_hold_totals_beyond_the_price_type(spark):
     requests = spark.createDataFrame(rows, f"request_id string, ts timestamp, user_id string, subscription_id string, {kinds}")
     made = invoicing.manual_invoices(t, requests).first()
     assert (made.reason, made.total, made.due_date) == (None, Decimal("105450000.00"), D(2023, 1, 8))
+
+
+def test_versions_are_compared_in_one_grouping_per_table(spark, sf_small, capsys):
+    stored = TableVersions.of_source(sf_small)
+    compared = replay.compare_versions(spark, stored, stored)
+    compared.explain()
+    assert capsys.readouterr().out.count("keys=[id#") == 2 * len(stored.paths)  # before and after the shuffle
+    assert {(r.rows_before == r.rows_after, r.added, r.changed) for r in compared.collect()} == {(True, 0, 0)}
