@@ -257,6 +257,12 @@ def test_replay_rebuilds_a_subscribers_history(spark, t, scratch_dir):
     assert (changed["users"].added, changed["users"].changed, changed["payments"].rows_after) == (1, 0, 1)
 
 
+def test_account_ids_are_not_broadcast(spark, capsys):
+    daily.working_subscriptions(tables(spark, [("s1", "u1", "p-month", "active", D(2024, 1, 31), True)])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [user_id" in plan and "BroadcastHashJoin [user_id" not in plan
+
+
 def test_manual_invoices_hold_totals_beyond_the_price_type(spark):
     t = tables(spark, [("s1", "u1", "p-month", "active", D(2024, 1, 31), True)])
     rows = [("r1", T0, "u1", "s1", Decimal("95000000.00"), Decimal("10450000.00"), None, 0)]
