@@ -257,8 +257,8 @@ def test_replay_rebuilds_a_subscribers_history(spark, t, scratch_dir):
     assert (changed["users"].added, changed["users"].changed, changed["payments"].rows_after) == (1, 0, 1)
 
 
-def test_account_ids_are_not_broadcast(spark, capsys):
-    daily.working_subscriptions(tables(spark, [("s1", "u1", "p-month", "active", D(2024, 1, 31), True)])).explain()
+def test_account_ids_are_not_broadcast(spark, sf_small, capsys):
+    daily.working_subscriptions(TableVersions.of_source(sf_small).tables(spark)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin [user_id" in plan and "BroadcastHashJoin [user_id" not in plan
 
