@@ -21,7 +21,6 @@ scores can be held against.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Collection, Iterator
 from itertools import chain, repeat
 from typing import NamedTuple
@@ -34,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billbook.llm import word_contexts
-from billbook.llm.texts import utf8, whitespace_words
+from billbook.llm.texts import numbered_words, utf8
 from billbook.session import checkpoint_dir, scratch_path
 
 END = b"\n"
@@ -128,12 +127,15 @@ def learn_weights(words: list[bytes], ones: np.ndarray, totals: np.ndarray) -> t
     """Learn each gate's weights online, and count its uses. A word is taken off the counts that predict it, as if it were new."""
     weights, uses = np.full((GATES, len(ORDERS)), 1 / len(ORDERS)), np.zeros(GATES)
     squares = np.full_like(weights, 1.0)
+    zeros, prior = np.maximum(totals - ones, 0), np.float32(PRIOR)
+    without = np.stack([  # log-odds after a zero, and after a one, is taken off the counts
+        np.log((ones + prior) / (np.maximum(zeros - 1, 0) + prior)), np.log((np.maximum(ones - 1, 0) + prior) / (zeros + prior)),
+    ], axis=-1).reshape(len(ORDERS), -1)
+    level = _levels(totals[-1] - 1)
     for start in range(0, len(words), 500):
         spelled = spell(words[start : start + 500])
-        all_seen = np.stack([np.maximum(totals[k][s] - 1, 0) for k, s in enumerate(spelled.slots)])
-        one_seen = np.stack([np.maximum(ones[k][s] - spelled.bit, 0) for k, s in enumerate(spelled.slots)])
-        odds = np.log((one_seen + PRIOR) / (np.maximum(all_seen - one_seen, 0) + PRIOR))
-        gate = _levels(all_seen[-1]) * 8 + spelled.place
+        odds = [without[k].take(s * np.uint32(2) + spelled.bit) for k, s in enumerate(spelled.slots)]
+        gate = level[spelled.slots[-1]] * np.intp(8) + spelled.place
         error = spelled.bit - 1 / (1 + np.exp(-_mixed(weights, gate, odds)))
         uses += np.bincount(gate, minlength=GATES)
         for k in range(len(ORDERS)):
@@ -171,15 +173,26 @@ def text_log10(expected: np.ndarray, tokens: np.ndarray) -> float:
     repeated = np.full(len(tokens), -np.inf)
     np.log(earlier / (np.arange(len(tokens)) + 1), out=repeated, where=earlier > 0)
     each = np.stack([expected * np.log(10), repeated])
-    balance, seen, total = np.array(START_BALANCE), START_TOKENS, 0.0
+    likelier = each.max(axis=0)
+    each = np.exp(each - likelier)
+    (model, repetition), seen, mixed = START_BALANCE, START_TOKENS, np.empty(len(tokens))
     for start in range(0, len(tokens), BLOCK_TOKENS):
-        parts = np.log(balance)[:, None] + each[:, start : start + BLOCK_TOKENS]
-        both = np.logaddexp(parts[0], parts[1])
-        total += float(both.sum())
-        balance = np.maximum((balance * seen + np.exp(parts - both).sum(axis=1)) / (seen + len(both)), 0.001)
-        balance /= balance.sum()
+        by_model, by_repetition = each[:, start : start + BLOCK_TOKENS]
+        by_model = model * by_model
+        both = by_model + repetition * by_repetition
+        mixed[start : start + BLOCK_TOKENS] = both
+        share = float((by_model / both).sum())
+        model = max((model * seen + share) / (seen + len(both)), 0.001)
+        repetition = max((repetition * seen + len(both) - share) / (seen + len(both)), 0.001)
+        model, repetition = model / (model + repetition), repetition / (model + repetition)
         seen += len(both)
-    return total / float(np.log(10))
+    return float((likelier + np.log(mixed)).sum() / np.log(10))
+
+
+def tokens_of(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different tokens, the last of them the end, the number of each token in order, and how many tokens each text has."""
+    words, order, lengths = numbered_words(texts)
+    return [*words, END], np.insert(order, np.cumsum(lengths), len(words)), lengths + 1
 
 
 def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -187,10 +200,8 @@ def count_words(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            found = Counter(chain.from_iterable(whitespace_words(t.as_py()) for t in texts))
-            found[END] = len(texts)
-            columns = [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())]
+            words, order, _ = tokens_of(batch.column("text"))
+            columns = [pa.array(words, pa.binary()), pa.array(np.bincount(order, minlength=len(words)), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
     counted = documents.select(utf8(text_column).alias("text")).mapInArrow(count, "word binary, n long")
@@ -221,6 +232,10 @@ def _keys(words: Collection[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(HASH_SEED)), np.uint64, len(words)).view(np.int64)
 
 
+def _endings(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter((int.from_bytes(word[-2:], "big") for word in words), np.uint32, len(words))
+
+
 END_KEY = int(_keys([END])[0])
 
 
@@ -232,37 +247,40 @@ class MetWords:
         self.facts: dict[str, np.ndarray] = {}
 
     def _facts(self, words: list[bytes]) -> dict[str, np.ndarray]:
-        endings = (int.from_bytes(word[-2:], "big") for word in words)
-        return {"key": _keys(words), "ending": np.fromiter(endings, np.uint32, len(words))}
+        return {"key": _keys(words), "ending": _endings(words)}
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all tokens of the texts, one text after the other, and how many tokens each text has."""
         if len(self.numbers) > REMEMBERED_WORDS:
             self.numbers, self.facts = {}, {}
-        lines = [[*whitespace_words(text), END] for text in texts]
-        new = list(set().union(*lines).difference(self.numbers))
+        words, order, lengths = tokens_of(pa.array(texts, pa.binary()))
+        new = [word for word in words if word not in self.numbers]
         if new:
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
             for name, values in self._facts(new).items():
                 self.facts[name] = np.concatenate([self.facts[name], values]) if name in self.facts else values
-        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        return np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(lines)), np.int64, lengths.sum()), lengths
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))[order], lengths
 
     def line(self, places: np.ndarray) -> word_contexts.Line:
         return word_contexts.line_of(self.facts["key"][places], self.facts["ending"][places], END_KEY)
 
 
+def _line(texts: list[bytes]) -> word_contexts.Line:
+    words, order, _ = tokens_of(pa.array(texts, pa.binary()))
+    return word_contexts.line_of(_keys(words)[order], _endings(words)[order], END_KEY)
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[word_contexts.Line]:
     """The codes and contexts of all texts, in groups of a few million letters."""
-    met, group, size = MetWords(), [], 0
+    group, size = [], 0
     for text in chain.from_iterable(batch.column("text") for batch in batches):
         group.append(text.as_py())
         size += len(group[-1])
         if size > BYTES_AT_ONCE:
-            yield met.line(met.read(group)[0])
+            yield _line(group)
             group, size = [], 0
     if group:
-        yield met.line(met.read(group)[0])
+        yield _line(group)
 
 
 def _sent_weights(weights: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
@@ -356,9 +374,9 @@ def _learn_following(texts: DataFrame, leaves: Leaves) -> word_contexts.WordMix:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = word_contexts.first_weights()
         squares, uses = np.ones_like(weights), np.zeros(len(weights))
-        alone, seen = shared.value[0].astype(np.float32), _unpacked(shared.value[1], shape)
+        held = word_contexts.held_out(shared.value[0], _unpacked(shared.value[1], shape))
         for line in _lines(batches):
-            word_contexts.learn(line, alone, seen, weights, squares, uses)
+            word_contexts.learn(line, held, weights, squares, uses)
         yield _sent_weights(weights, uses)
 
     weights = _average(texts.coalesce(LEARNERS * tasks).mapInArrow(learn, WEIGHTS), word_contexts.first_weights())
@@ -471,12 +489,13 @@ def _with_rare_counts(texts: DataFrame, counts: DataFrame, frequent: Broadcast)
         *_, keys, held = frequent.value
         found = []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            part = [{*whitespace_words(text.as_py()), END} for text in texts[start : start + TEXTS_AT_ONCE]]
-            words = list(set().union(*part))
+            words, order, lengths = tokens_of(texts[start : start + TEXTS_AT_ONCE])
             key = _keys(words)
-            rare = {words[k]: key[k] for k in np.flatnonzero(_counts_of(key, keys, held) == 0)}
-            found += [[rare[word] for word in used & rare.keys()] for used in part]
-        return pa.array(found, pa.list_(pa.int64()))
+            rare = np.flatnonzero((_counts_of(key, keys, held) == 0)[order])
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            text, word = np.divmod(np.unique(text[rare] * len(words) + order[rare]), len(words))
+            found.append(pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(lengths) + 1)).astype(np.int32), key[word]))
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
 
     # Stored, as the number of a row must be the same on both sides of the join.
     path = scratch_path(texts.sparkSession, "rare-words")

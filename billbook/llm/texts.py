@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,18 @@ def whitespace_words(text: bytes) -> list[bytes]:
     return text.translate(ASCII_LOWER).split()
 
 
+def numbered_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All ``whitespace_words`` of binary texts: the different words, the number of each word in order, and how many each text has."""
+    lines = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
+    words, lengths = lines.flatten(), lines.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    filled = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0
+    if not filled.all():  # white space at either end of a text leaves an empty word there
+        lengths = np.bincount(np.repeat(np.arange(len(texts)), lengths)[filled], minlength=len(texts))
+        words = words.filter(pa.array(filled))
+    found = words.dictionary_encode()
+    return found.dictionary.view(pa.binary()).to_pylist(), found.indices.to_numpy(zero_copy_only=False), lengths
+
+
 def utf8(column: str | Column) -> Column:
     """A text column as UTF-8 bytes, NULL as no bytes."""
     column = F.col(column) if isinstance(column, str) else column

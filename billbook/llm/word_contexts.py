@@ -39,6 +39,14 @@ class WordMix(NamedTuple):
     weights: np.ndarray
 
 
+class HeldOut(NamedTuple):
+    """What the counts say of a word that is taken off them: log-odds by code alone and by slot, for either value of the bit, and gate levels."""
+
+    alone: np.ndarray
+    odds: np.ndarray
+    level: np.ndarray
+
+
 class Line(NamedTuple):
     """Words in the order of their texts: the code of each and, for both tables, a hash of its context."""
 
@@ -91,10 +99,12 @@ def alone_counts(tokens: np.ndarray) -> np.ndarray:
 def add_up(line: Line, seen: np.ndarray) -> None:
     """Add the words to ``seen``, which counts zeros and ones side by side for every slot of both tables."""
     for part in line.parts(WORDS_AT_ONCE * 8):
-        found = [_slots(part, place) for place in range(CODE_BITS)]
+        pairs = np.empty((TABLES, CODE_BITS, len(part.codes)), np.intp)
+        for place in range(CODE_BITS):
+            _, slots, bit = _slots(part, place)
+            pairs[:, place] = slots * np.uint32(2) + bit
         for k in range(TABLES):
-            pairs = np.concatenate([slots[k] * np.uint32(2) + bit for _, slots, bit in found])
-            seen[k] += np.bincount(pairs, minlength=2 << SLOT_BITS).astype(seen.dtype)
+            seen[k] += np.bincount(pairs[k].reshape(-1), minlength=2 << SLOT_BITS).astype(seen.dtype)
 
 
 def _levels(totals: np.ndarray) -> np.ndarray:
@@ -110,23 +120,35 @@ def first_weights() -> np.ndarray:
     return np.full((GATES, PREDICTORS), 1 / PREDICTORS)
 
 
-def learn(line: Line, alone: np.ndarray, seen: np.ndarray, weights: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
+def _without_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log-odds after one zero, and after one one, is taken off the counts, side by side."""
+    fewer = [np.maximum(counts - 1, 0) + np.float32(PRIOR) for counts in (zeros, ones)]
+    either = [np.log((ones + np.float32(PRIOR)) / fewer[0]), np.log(fewer[1] / (zeros + np.float32(PRIOR)))]
+    return np.stack(either, axis=-1).reshape(*zeros.shape[:-1], -1)
+
+
+def held_out(alone: np.ndarray, seen: np.ndarray) -> HeldOut:
+    """Prepare the counts of all words for ``learn``, so that it only looks results up."""
+    zeros, ones = seen[:, 0::2], seen[:, 1::2]
+    return HeldOut(_without_one(*alone.astype(np.float32)), _without_one(zeros, ones), _levels(zeros + ones - 1))
+
+
+def learn(line: Line, held: HeldOut, weights: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
     """Refine the weights on words that the counts hold. ``squares`` and ``uses`` keep what each gate has gone through."""
     for part in line.parts(WORDS_PER_STEP):
         for place in range(CODE_BITS):
             node, slots, bit = _slots(part, place)
-            bit = bit.astype(np.float32)
-            zero = np.stack([alone[0][node], *(seen[k][s * 2] for k, s in enumerate(slots))]) - (1 - bit)
-            one = np.stack([alone[1][node], *(seen[k][s * 2 + 1] for k, s in enumerate(slots))]) - bit
-            odds = np.log((one + PRIOR) / (zero + PRIOR))
-            gate = _gate(place, *_levels(one[1:] + zero[1:]))
-            mixed = (weights.T.astype(np.float32).take(gate, axis=1) * odds).sum(axis=0)
-            error = bit - 1 / (1 + np.exp(-mixed))
-            uses += np.bincount(gate, minlength=GATES)
-            for k in range(PREDICTORS):
-                slope = np.bincount(gate, error * odds[k], GATES)
-                squares[:, k] += slope**2
-                weights[:, k] += 0.1 * slope / np.sqrt(squares[:, k])
+            pairs = (slots * np.uint32(2) + bit).astype(np.intp)
+            odds = [held.alone.take(node * np.uint32(2) + bit), *(held.odds[k].take(pair) for k, pair in enumerate(pairs))]
+            gate = _gate(0, *(held.level[k].take(pair >> 1) for k, pair in enumerate(pairs)))
+            due = slice(place * LEVELS * LEVELS, (place + 1) * LEVELS * LEVELS)  # the gates of this bit
+            known = weights[due].T.astype(np.float32)
+            mixed = sum(known[k].take(gate) * odds[k] for k in range(PREDICTORS))
+            error = bit.astype(np.float32) - 1 / (1 + np.exp(-mixed))
+            uses[due] += np.bincount(gate, minlength=LEVELS * LEVELS)
+            slope = np.stack([np.bincount(gate, error * votes, LEVELS * LEVELS) for votes in odds], axis=1)
+            squares[due] += slope**2
+            weights[due] += 0.1 * slope / np.sqrt(squares[due])
 
 
 def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

@@ -4,11 +4,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
-from billbook.llm import language, language_model, toxicity
-from billbook.llm.texts import fold_of, whitespace_words
+from billbook.llm import language, language_model, toxicity, word_contexts
+from billbook.llm.texts import fold_of, numbered_words, whitespace_words
 
 
 def table(spark, folder, name):
@@ -132,3 +133,22 @@ def test_every_training_text_refines_the_mixing_weights(spark):
     for text in ("one two three two one", "four five six five four", "seven eight nine eight seven"):
         model = language_model.train_language_model(spark.createDataFrame([(1, text)], "doc_id long, text string"))
         assert not np.allclose(model.following.weights, language_model.word_contexts.first_weights().T)
+
+
+def test_words_of_many_texts_are_split_like_those_of_one():
+    """Texts made up for the test, with white space at the ends, control characters and broken UTF-8."""
+    texts = [b"", b" \t", b" A b\tc\x0bd\x0ce\rf\ng ", bytes(range(256)), "\u00c9 \u00a0 Z".encode(), b"a a", b"\xff\xfe B"]
+    words, order, lengths = numbered_words(pa.array([b"left out", *texts], pa.binary())[1:])
+    split = np.split(np.array(words, object)[order], np.cumsum(lengths)[:-1])
+    assert [list(part) for part in split] == [whitespace_words(text) for text in texts]
+    assert len(set(words)) == len(words)
+
+
+def test_weights_are_learnt_from_counts_without_the_word_itself():
+    zeros, ones = np.array([[5, 1, 0]], np.float32), np.array([[2, 0, 3]], np.float32)
+    seen = np.stack([zeros, ones], axis=-1).reshape(1, -1)
+    held, prior = word_contexts.held_out(np.ones((2, 4)), seen), word_contexts.PRIOR
+    expected = [(2 + prior) / (4 + prior), (1 + prior) / (5 + prior), 1, None, None, (2 + prior) / prior]
+    for found, odds in zip(held.odds[0], expected, strict=True):
+        assert odds is None or np.isclose(found, math.log(odds))
+    assert held.level.tolist() == [[3, 0, 2]]
