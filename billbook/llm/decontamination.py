@@ -16,7 +16,6 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from billbook.llm.texts import ASCII_LOWER, utf8
 
@@ -40,6 +39,8 @@ FOUND = pa.struct(
     ]
 )
 FOUND_SQL = "struct<n_words: long, n_hit: long, items: array<string>, spans: array<struct<first: long, end: long>>>"
+CUT = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("text", pa.string())])
+CUT_SQL = "struct<n_words: long, n_hit: long, text: string>"
 
 
 def normal_words(text: bytes) -> list[bytes]:
@@ -167,9 +168,13 @@ def passages(
     item_text_column: str = "text",
     window: int = WINDOW_WORDS,
     bytes_per_automaton: int = BYTES_PER_AUTOMATON,
+    cut: bool = False,
 ) -> Column:
     """What a text column shares with the benchmark, as a struct ``n_words, n_hit, items, spans``.
 
+    With ``cut`` it is a struct ``n_words, n_hit, text``, in which ``text`` is
+    what is left without the hit spans, or NULL if there are none.
+
     A window is ``window`` consecutive words of an item, or a whole item that
     has fewer. The benchmark is a stated set of items that passes through the
     driver in parts of ``bytes_per_automaton``. Items with NULL or wordless
@@ -186,7 +191,8 @@ def passages(
         automaton = benchmark.sparkSession.sparkContext.broadcast(
             PassageAutomaton(((row["name"], bytes(row["words"])) for row in rows), window)
         )
-        found = _search(automaton)(utf8(text), found if found is not None else F.lit(None).cast(FOUND_SQL))
+        search = _search_and_cut if cut and part == parts - 1 else _search
+        found = search(automaton)(utf8(text), found if found is not None else F.lit(None).cast(FOUND_SQL))
     return found
 
 
@@ -199,6 +205,21 @@ def _search(automaton):
     return search
 
 
+def _search_and_cut(automaton):
+    @F.arrow_udf(CUT_SQL)
+    def search(texts: pa.Array, before: pa.Array) -> pa.Array:
+        find = automaton.value.find
+
+        def left(text: bytes, before: dict | None) -> dict:
+            found = _joined(find(text), before)
+            return found | {"text": cut_spans(text.decode(), found["spans"]) if found["spans"] else None}
+
+        return pa.array((left(t.as_py(), b.as_py()) for t, b in zip(texts, before, strict=True)), CUT)
+
+    # Spark would move a filter on the result before the column, and search every text twice.
+    return search.asNondeterministic()
+
+
 def find_passages(
     documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
@@ -222,11 +243,6 @@ def cut_spans(text: str, spans: list[dict]) -> str:
     return " ".join(part for part in kept if part)
 
 
-@F.arrow_udf(StringType())
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array((cut_spans(t.as_py(), s.as_py()) if s.as_py() else t.as_py() for t, s in zip(texts, spans, strict=True)), pa.string())
-
-
 def remove_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -245,10 +261,10 @@ def remove_passages(
     name = "_passages"
     while name in documents.columns:
         name += "_"
-    found = documents.withColumn(name, passages(F.col(text_column), benchmark, **options))
+    found = documents.withColumn(name, passages(F.col(text_column), benchmark, cut=True, **options))
     kept = found.where(F.col(f"{name}.n_hit") <= F.col(f"{name}.n_words") * max_coverage)
     hit = F.col(f"{name}.n_hit") > 0
-    cleaned = kept.withColumn(text_column, F.when(hit, _without_spans(text_column, f"{name}.spans")).otherwise(F.col(text_column)))
+    cleaned = kept.withColumn(text_column, F.when(hit, F.col(f"{name}.text")).otherwise(F.col(text_column)))
     if length_column in documents.columns:
         cleaned = cleaned.withColumn(length_column, F.when(hit, F.length(text_column)).otherwise(F.col(length_column)))
     return cleaned.select(*documents.columns)

@@ -121,6 +121,13 @@ def test_passages_are_cut_out(spark):
     assert decontamination.find_passages(table, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_removing_passages_reads_each_text_once(spark, capsys):
+    table = spark.createDataFrame([(1, "a b c", 5)], "doc_id long, text string, n_chars long")
+    bench = spark.createDataFrame([(1, "b c d")], "item_id long, text string")
+    decontamination.remove_passages(table, bench).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_licences_in_other_spelling(spark):
     text = "Copyright (c) 2020 A. Person\n\n" + licences.KNOWN_TEXTS["MIT"].upper().replace("SUBLICENSE", "sub" + "licence").replace("\n", "\r\n  ")
     texts = [(1, text.replace("\r", "")), (2, "words\n  Released under the M.I.T License\nmore"), (3, "a\nreleased under the mit  license!!\nb"), (4, None), (5, "!")]
