@@ -159,34 +159,50 @@ def word_log10(words: list[bytes], model: MixingModel) -> np.ndarray:
     return found / np.log(10)
 
 
-def text_log10(expected: np.ndarray, tokens: np.ndarray) -> float:
-    """The log10 probability of a text.
-
-    ``tokens`` numbers its words, ``expected`` is the log10 probability that the
-    model gives to each. A word that has occurred in the text before may also be a
-    repetition, so a long new word is paid for once.
+def text_log10(expected: np.ndarray, tokens: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+    """The log10 probability of each text.
+
+    ``tokens`` numbers the words of all texts, one text of ``lengths`` after the
+    other; without ``lengths``, all words are one text. ``expected`` is the log10
+    probability that the model gives to each word.
+    A word that has occurred in its text before may also be a repetition, so a long
+    new word is paid for once.
     """
-    order = np.argsort(tokens, kind="stable")
-    new = np.flatnonzero(np.diff(tokens[order], prepend=-1))
+    lengths = np.array([len(tokens)]) if lengths is None else lengths
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    word = text * (tokens.max(initial=0) + 1) + tokens
+    order = np.argsort(word, kind="stable")
+    new = np.flatnonzero(np.diff(word[order], prepend=-1))
     earlier = np.empty(len(tokens))
     earlier[order] = np.arange(len(tokens)) - np.repeat(new, np.diff(new, append=len(tokens)))
     repeated = np.full(len(tokens), -np.inf)
-    np.log(earlier / (np.arange(len(tokens)) + 1), out=repeated, where=earlier > 0)
-    each = np.stack([expected * np.log(10), repeated])
-    likelier = each.max(axis=0)
-    each = np.exp(each - likelier)
-    (model, repetition), seen, mixed = START_BALANCE, START_TOKENS, np.empty(len(tokens))
-    for start in range(0, len(tokens), BLOCK_TOKENS):
-        by_model, by_repetition = each[:, start : start + BLOCK_TOKENS]
-        by_model = model * by_model
-        both = by_model + repetition * by_repetition
-        mixed[start : start + BLOCK_TOKENS] = both
-        share = float((by_model / both).sum())
-        model = max((model * seen + share) / (seen + len(both)), 0.001)
-        repetition = max((repetition * seen + len(both) - share) / (seen + len(both)), 0.001)
-        model, repetition = model / (model + repetition), repetition / (model + repetition)
-        seen += len(both)
-    return float((likelier + np.log(mixed)).sum() / np.log(10))
+    np.log(earlier / (place + 1), out=repeated, where=earlier > 0)
+    expected = expected * np.log(10)
+    likelier = np.maximum(expected, repeated)
+    # Each text fills rows of its own, one for a block. What is left of its last row has share 1 for the model, and is taken off.
+    blocks = -(-lengths // BLOCK_TOKENS)
+    first = np.cumsum(blocks) - blocks
+    at = first[text] * BLOCK_TOKENS + place
+    by_model, by_repetition = np.ones((blocks.sum(), BLOCK_TOKENS)), np.zeros((blocks.sum(), BLOCK_TOKENS))
+    by_model.reshape(-1)[at], by_repetition.reshape(-1)[at] = np.exp(expected - likelier), np.exp(repeated - likelier)
+    mixed = np.empty_like(by_model)
+    longest = np.argsort(-blocks, kind="stable")
+    still = np.searchsorted(-blocks[longest], -np.arange(blocks.max(initial=0)))  # texts that have a block of each number
+    model, repetition = (np.full(len(lengths), share) for share in START_BALANCE)
+    for block, count in enumerate(still):
+        now = longest[:count]
+        rows = first[now] + block
+        part = model[now, None] * by_model[rows]
+        both = part + repetition[now, None] * by_repetition[rows]
+        mixed[rows] = both
+        size = np.minimum(lengths[now] - block * BLOCK_TOKENS, BLOCK_TOKENS)
+        share = (part / both).sum(axis=1) - (BLOCK_TOKENS - size)
+        seen = START_TOKENS + block * BLOCK_TOKENS
+        by_now = np.maximum((model[now] * seen + share) / (seen + size), 0.001)
+        again = np.maximum((repetition[now] * seen + size - share) / (seen + size), 0.001)
+        model[now], repetition[now] = by_now / (by_now + again), again / (by_now + again)
+    return np.bincount(text, likelier + np.log(mixed.reshape(-1)[at]), len(lengths)) / np.log(10)
 
 
 def tokens_of(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -375,8 +391,10 @@ def _learn_following(texts: DataFrame, leaves: Leaves) -> word_contexts.WordMix:
         weights = word_contexts.first_weights()
         squares, uses = np.ones_like(weights), np.zeros(len(weights))
         held = word_contexts.held_out(shared.value[0], _unpacked(shared.value[1], shape))
+        alone, votes = held.alone, held.votes()
+        del held
         for line in _lines(batches):
-            word_contexts.learn(line, held, weights, squares, uses)
+            word_contexts.learn(line, alone, votes, weights, squares, uses)
         yield _sent_weights(weights, uses)
 
     weights = _average(texts.coalesce(LEARNERS * tasks).mapInArrow(learn, WEIGHTS), word_contexts.first_weights())
@@ -414,6 +432,13 @@ def _counts_of(wanted: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.n
     return np.where(keys[at] == wanted, counts[at], 0.0)
 
 
+SCORES = pa.struct(
+    [("n_tokens", pa.int64()), ("n_bytes", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
+)
+SUMMED = {"size": np.int64, "known": np.int64, "base": np.float64}
+"""Facts of words that are added up for each text."""
+
+
 class WordScores(MetWords):
     """Scores texts, and keeps what does not depend on their contexts for each word met."""
 
@@ -444,24 +469,19 @@ class WordScores(MetWords):
         size = np.fromiter(map(len, words), np.int64, len(words)) + 1
         return facts | {"size": size, "known": count > 0, "share": share, "base": np.log10((count + 1) / self.outcomes)}
 
-    def score(self, texts: list[bytes], rare_keys: np.ndarray, rare_counts: np.ndarray) -> Iterator[dict]:
-        """The facts of each text.
+    def score(self, texts: list[bytes], rare_keys: np.ndarray, rare_counts: np.ndarray) -> pa.StructArray:
+        """The facts of each text, of which there is at least one.
 
         The ascending ``rare_keys`` and their counts are those of the texts' words that are known but not frequent.
         """
         self.rare = rare_keys, rare_counts
         places, lengths = self.read(texts)
         expected = word_contexts.code_log10(self.line(places), self.following) + self.facts["share"][places]
-        size, known, base = (self.facts[name][places] for name in ("size", "known", "base"))
-        for end, length in zip(np.cumsum(lengths), lengths, strict=True):
-            text = slice(end - length, end)
-            yield {
-                "n_tokens": int(length),
-                "n_bytes": int(size[text].sum()),
-                "n_known": int(known[text].sum()),
-                "base_score": float(base[text].sum()),
-                "score": text_log10(expected[text], places[text]),
-            }
+        starts = np.cumsum(lengths) - lengths
+        size, known, base = (np.add.reduceat(self.facts[name][places], starts, dtype=kind) for name, kind in SUMMED.items())
+        return pa.StructArray.from_arrays(
+            [pa.array(values) for values in (lengths, size, known, base, text_log10(expected, places, lengths))], fields=list(SCORES)
+        )
 
 
 def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -523,10 +543,6 @@ def score_texts(
     keys, counts = _frequent(model.counts, frequent_words)
     shared = documents.sparkSession.sparkContext.broadcast((*map(tuple, model[:3]), keys, counts))
     outcomes = model.tokens + model.vocabulary + 1
-    kind = pa.struct(
-        [("n_tokens", pa.int64()), ("n_bytes", pa.int64()), ("n_known", pa.int64())]
-        + [("base_score", pa.float64()), ("score", pa.float64())]
-    )
 
     @F.arrow_udf("struct<n_tokens: long, n_bytes: long, n_known: long, base_score: double, score: double>")
     def score(texts: pa.Array, rare: pa.Array) -> pa.Array:
@@ -538,8 +554,8 @@ def score_texts(
             part = [text.as_py() for text in texts[start : start + TEXTS_AT_ONCE]]
             known = rare[start : start + TEXTS_AT_ONCE].flatten()
             rare_keys, first = np.unique(known.field("key").to_numpy(), return_index=True)
-            found.append(pa.array(scores.score(part, rare_keys, known.field("n").to_numpy()[first]), kind))
-        return pa.concat_arrays(found) if found else pa.array([], kind)
+            found.append(scores.score(part, rare_keys, known.field("n").to_numpy()[first]))
+        return pa.concat_arrays(found) if found else pa.array([], SCORES)
 
     texts = documents.select(F.col(id_column).alias("doc_id"), utf8(text_column).alias("text"))
     if len(keys) < model.vocabulary:

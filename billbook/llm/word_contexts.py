@@ -26,16 +26,19 @@ GATES = CODE_BITS * LEVELS * LEVELS
 PRIOR = 0.2
 STEPS = 2048
 """Log-odds are kept as whole numbers of this part of one."""
+FINE_STEPS = 1 << 22
+"""The same for the log-odds that weights are learnt on."""
 WORDS_AT_ONCE = 1 << 15
 WORDS_PER_STEP = 1 << 12
+PLACES_AT_ONCE = 4
+"""Bits of the codes that are looked up together: few enough that a step's arrays stay in the processor's cache."""
 
 
 class WordMix(NamedTuple):
-    """Log-odds by code alone, log-odds and gate level of every slot of both tables, and the weights of each gate."""
+    """Log-odds by code alone, log-odds and gate level of every slot of both tables as one number, and the weights of each gate."""
 
     alone: np.ndarray
-    odds: np.ndarray
-    level: np.ndarray
+    votes: np.ndarray
     weights: np.ndarray
 
 
@@ -46,6 +49,10 @@ class HeldOut(NamedTuple):
     odds: np.ndarray
     level: np.ndarray
 
+    def votes(self) -> np.ndarray:
+        """Log-odds and level by slot as one number, for either value of the bit."""
+        return _with_levels(np.rint(self.odds * np.float32(FINE_STEPS)), np.repeat(self.level, 2, axis=1))
+
 
 class Line(NamedTuple):
     """Words in the order of their texts: the code of each and, for both tables, a hash of its context."""
@@ -79,13 +86,24 @@ def line_of(keys: np.ndarray, endings: np.ndarray, end_key: int) -> Line:
     return Line((keys >> np.uint64(64 - CODE_BITS)).astype(np.uint32), np.stack([ending, word]))
 
 
-def _slots(line: Line, place: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number that the code's bits before ``place`` make, the slots in both tables, and the value of the bit there."""
-    node = (line.codes >> np.uint32(CODE_BITS - place)) | np.uint32(1 << place)
-    hashed = (line.contexts ^ (node * np.uint32(0xC2B2AE35))) * np.uint32(0x2C1B3C6D)
+def _slots(line: Line, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of the places: the number that the code's bits before it make, the slots in both tables, and the value of the bit there."""
+    places = places[:, None]
+    node = (line.codes >> (np.uint32(CODE_BITS) - places)) | (np.uint32(1) << places)
+    hashed = (line.contexts[:, None] ^ (node * np.uint32(0xC2B2AE35))) * np.uint32(0x2C1B3C6D)
     hashed ^= hashed >> np.uint32(15)
     hashed *= np.uint32(0x297A2D39)
-    return node, hashed >> np.uint32(32 - SLOT_BITS), (line.codes >> np.uint32(CODE_BITS - 1 - place)) & np.uint32(1)
+    return node, hashed >> np.uint32(32 - SLOT_BITS), (line.codes >> (np.uint32(CODE_BITS - 1) - places)) & np.uint32(1)
+
+
+def _groups(size: int) -> Iterator[np.ndarray]:
+    """All places of a code's bits, some at a time."""
+    for first in range(0, CODE_BITS, size):
+        yield np.arange(first, first + size, dtype=np.uint32)
+
+
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return table.take(places, mode="wrap")  # all places exist; this mode does not check them
 
 
 def alone_counts(tokens: np.ndarray) -> np.ndarray:
@@ -98,13 +116,11 @@ def alone_counts(tokens: np.ndarray) -> np.ndarray:
 
 def add_up(line: Line, seen: np.ndarray) -> None:
     """Add the words to ``seen``, which counts zeros and ones side by side for every slot of both tables."""
-    for part in line.parts(WORDS_AT_ONCE * 8):
-        pairs = np.empty((TABLES, CODE_BITS, len(part.codes)), np.intp)
-        for place in range(CODE_BITS):
-            _, slots, bit = _slots(part, place)
-            pairs[:, place] = slots * np.uint32(2) + bit
-        for k in range(TABLES):
-            seen[k] += np.bincount(pairs[k].reshape(-1), minlength=2 << SLOT_BITS).astype(seen.dtype)
+    for part in line.parts(WORDS_PER_STEP):
+        for places in _groups(PLACES_AT_ONCE):
+            _, slots, bit = _slots(part, places)
+            for counts, pairs in zip(seen, (slots * np.uint32(2) + bit).astype(np.intp), strict=True):
+                np.add.at(counts, pairs.reshape(-1), counts.dtype.type(1))
 
 
 def _levels(totals: np.ndarray) -> np.ndarray:
@@ -112,8 +128,14 @@ def _levels(totals: np.ndarray) -> np.ndarray:
     return np.digitize(totals, (0.5, 1.5, 3.5, 15.5, 255.5)).astype(np.uint8)
 
 
-def _gate(place: int, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    return (word * np.intp(LEVELS) + pair) + place * LEVELS * LEVELS
+def _with_levels(odds: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Whole log-odds and levels in one number each, as both are always looked up together."""
+    return odds.astype(np.int32) * np.int32(8) + levels
+
+
+def _gates(word: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """The gates, counted from the first one of their bit, for what was looked up in both tables."""
+    return (word & 7) * np.int32(LEVELS) + (pair & 7)
 
 
 def first_weights() -> np.ndarray:
@@ -133,20 +155,24 @@ def held_out(alone: np.ndarray, seen: np.ndarray) -> HeldOut:
     return HeldOut(_without_one(*alone.astype(np.float32)), _without_one(zeros, ones), _levels(zeros + ones - 1))
 
 
-def learn(line: Line, held: HeldOut, weights: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
-    """Refine the weights on words that the counts hold. ``squares`` and ``uses`` keep what each gate has gone through."""
+def learn(line: Line, alone: np.ndarray, votes: np.ndarray, weights: np.ndarray, squares: np.ndarray, uses: np.ndarray) -> None:
+    """Refine the weights on words that the counts hold, with what ``held_out`` says of them.
+
+    ``squares`` and ``uses`` keep what each gate has gone through.
+    """
     for part in line.parts(WORDS_PER_STEP):
-        for place in range(CODE_BITS):
-            node, slots, bit = _slots(part, place)
-            pairs = (slots * np.uint32(2) + bit).astype(np.intp)
-            odds = [held.alone.take(node * np.uint32(2) + bit), *(held.odds[k].take(pair) for k, pair in enumerate(pairs))]
-            gate = _gate(0, *(held.level[k].take(pair >> 1) for k, pair in enumerate(pairs)))
-            due = slice(place * LEVELS * LEVELS, (place + 1) * LEVELS * LEVELS)  # the gates of this bit
+        for places in _groups(PLACES_AT_ONCE):
+            node, slots, bit = _slots(part, places)
+            found = [_look_up(table, pair) for table, pair in zip(votes, slots * np.uint32(2) + bit, strict=True)]
+            odds = [_look_up(alone, node * np.uint32(2) + bit), *((f >> 3) * np.float32(1 / FINE_STEPS) for f in found)]
+            due = slice(places[0] * LEVELS * LEVELS, (places[-1] + 1) * LEVELS * LEVELS)  # the gates of these bits
+            gate = _gates(*found) + np.arange(0, due.stop - due.start, LEVELS * LEVELS)[:, None]
             known = weights[due].T.astype(np.float32)
-            mixed = sum(known[k].take(gate) * odds[k] for k in range(PREDICTORS))
+            mixed = sum(_look_up(known[k], gate) * odds[k] for k in range(PREDICTORS))
             error = bit.astype(np.float32) - 1 / (1 + np.exp(-mixed))
-            uses[due] += np.bincount(gate, minlength=LEVELS * LEVELS)
-            slope = np.stack([np.bincount(gate, error * votes, LEVELS * LEVELS) for votes in odds], axis=1)
+            gate = gate.reshape(-1)
+            uses[due] += np.bincount(gate, minlength=due.stop - due.start)
+            slope = np.stack([np.bincount(gate, (error * o).reshape(-1), due.stop - due.start) for o in odds], axis=1)
             squares[due] += slope**2
             weights[due] += 0.1 * slope / np.sqrt(squares[due])
 
@@ -157,7 +183,8 @@ def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 def mix_of(alone: np.ndarray, seen: np.ndarray, weights: np.ndarray) -> WordMix:
     zeros, ones = seen[:, 0::2], seen[:, 1::2]
-    return WordMix(_odds(*alone), _odds(zeros, ones), _levels(zeros + ones), np.ascontiguousarray(weights.T, np.float32))
+    votes = _with_levels(_odds(zeros, ones), _levels(zeros + ones))
+    return WordMix(_odds(*alone), votes, np.ascontiguousarray(weights.T, np.float32))
 
 
 def code_log10(line: Line, mix: WordMix) -> np.ndarray:
@@ -166,12 +193,13 @@ def code_log10(line: Line, mix: WordMix) -> np.ndarray:
     weights = mix.weights / np.float32(STEPS)
     for part in line.parts(WORDS_AT_ONCE):
         total = np.zeros(len(part.codes), np.float32)
-        for place in range(CODE_BITS):
-            node, slots, bit = _slots(part, place)
-            gate = _gate(place, *(mix.level[k].take(s) for k, s in enumerate(slots)))
-            mixed = weights[0].take(gate) * mix.alone.take(node)
-            for k, s in enumerate(slots):
-                mixed += weights[k + 1].take(gate) * mix.odds[k].take(s)
+        for places in _groups(1):
+            (node,), slots, (bit,) = _slots(part, places)
+            votes = [_look_up(table, slot) for table, (slot,) in zip(mix.votes, slots, strict=True)]
+            gate = _gates(*votes).astype(np.intp) + places[0] * LEVELS * LEVELS
+            mixed = _look_up(weights[0], gate) * _look_up(mix.alone, node)
+            for known, vote in zip(weights[1:], votes, strict=True):
+                mixed += _look_up(known, gate) * (vote >> 3).astype(np.float32)
             mixed *= 1 - 2 * bit.astype(np.float32)
             total -= np.log1p(np.exp(np.clip(mixed, -30, 30, out=mixed), out=mixed), out=mixed)
         found.append(total.astype(float))

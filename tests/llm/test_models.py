@@ -152,3 +152,13 @@ def test_weights_are_learnt_from_counts_without_the_word_itself():
     for found, odds in zip(held.odds[0], expected, strict=True):
         assert odds is None or np.isclose(found, math.log(odds))
     assert held.level.tolist() == [[3, 0, 2]]
+
+
+def test_texts_scored_together_score_as_if_alone():
+    """Lengths on both sides of the blocks in which the share of repetitions is refined."""
+    rng = np.random.default_rng(1)
+    lengths = np.array([1, 64, 700, 65, 3, 128])
+    tokens, expected = rng.integers(0, 40, lengths.sum()), rng.uniform(-9, -1, lengths.sum())
+    cuts = np.cumsum(lengths)[:-1]
+    alone = [language_model.text_log10(e, t)[0] for e, t in zip(np.split(expected, cuts), np.split(tokens, cuts), strict=True)]
+    assert np.allclose(language_model.text_log10(expected, tokens, lengths), alone, rtol=1e-12)
