@@ -21,7 +21,8 @@ scores can be held against.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from functools import cached_property, partial
 from itertools import chain, repeat
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billbook.llm import word_contexts
-from billbook.llm.texts import numbered_words, utf8
+from billbook.llm.texts import bytes_of, numbered_words, utf8
 from billbook.session import checkpoint_dir, scratch_path
 
 END = b"\n"
@@ -55,7 +56,7 @@ BYTES_AT_ONCE = 2 << 20
 BLOCK_COUNTS = 1 << 16
 """Counts that tasks send together."""
 WORDS_AT_ONCE = 20_000
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 500
 REMEMBERED_WORDS = 300_000
 """Words whose probabilities a task keeps, so that each is spelled once and not at every use."""
 BLOCK_TOKENS = 64
@@ -108,35 +109,36 @@ def _levels(totals: np.ndarray) -> np.ndarray:
     return np.digitize(totals, (0.5, 3.5, 15.5, 255.5)).astype(np.uint8)
 
 
-def _add_up(words: list[bytes], ones: np.ndarray, totals: np.ndarray) -> None:
+def _add_up(words: list[bytes], seen: np.ndarray) -> None:
+    """Add the words' bits to ``seen``, which counts zeros and ones side by side for every slot of every order."""
     for start in range(0, len(words), WORDS_AT_ONCE):
         spelled = spell(words[start : start + WORDS_AT_ONCE])
-        for order, slots in enumerate(spelled.slots):
-            totals[order] += np.bincount(slots, minlength=SLOTS)
-            ones[order] += np.bincount(slots[spelled.bit == 1], minlength=SLOTS)
+        for counts, slots in zip(seen, spelled.slots, strict=True):
+            np.add.at(counts, (slots * np.uint32(2) + spelled.bit).astype(np.intp), counts.dtype.type(1))
 
 
 def _mixed(weights: np.ndarray, gate: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    total = weights[:, 0][gate] * odds[0]
-    for k in range(1, len(ORDERS)):
-        total += weights[:, k][gate] * odds[k]
-    return total
+    return sum(known.take(gate) * votes for known, votes in zip(np.ascontiguousarray(weights.T), odds, strict=True))
 
 
-def learn_weights(words: list[bytes], ones: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spelling_held_out(ones: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of every slot after a zero, and after a one, is taken off the counts, side by side, and the gate levels without it."""
+    zeros, prior = np.maximum(totals - ones, 0), np.float32(PRIOR)
+    without = np.empty((len(ORDERS), 2 * SLOTS), np.float32)
+    without[:, 0::2] = np.log((ones + prior) / (np.maximum(zeros - 1, 0) + prior))
+    without[:, 1::2] = np.log((np.maximum(ones - 1, 0) + prior) / (zeros + prior))
+    return without, _levels(totals[-1] - 1)
+
+
+def learn_weights(words: list[bytes], without: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Learn each gate's weights online, and count its uses. A word is taken off the counts that predict it, as if it were new."""
     weights, uses = np.full((GATES, len(ORDERS)), 1 / len(ORDERS)), np.zeros(GATES)
     squares = np.full_like(weights, 1.0)
-    zeros, prior = np.maximum(totals - ones, 0), np.float32(PRIOR)
-    without = np.stack([  # log-odds after a zero, and after a one, is taken off the counts
-        np.log((ones + prior) / (np.maximum(zeros - 1, 0) + prior)), np.log((np.maximum(ones - 1, 0) + prior) / (zeros + prior)),
-    ], axis=-1).reshape(len(ORDERS), -1)
-    level = _levels(totals[-1] - 1)
     for start in range(0, len(words), 500):
         spelled = spell(words[start : start + 500])
-        odds = [without[k].take(s * np.uint32(2) + spelled.bit) for k, s in enumerate(spelled.slots)]
+        odds = [without[k].take((s * np.uint32(2) + spelled.bit).astype(np.intp), mode="wrap") for k, s in enumerate(spelled.slots)]
         gate = level[spelled.slots[-1]] * np.intp(8) + spelled.place
-        error = spelled.bit - 1 / (1 + np.exp(-_mixed(weights, gate, odds)))
+        error = spelled.bit.astype(np.float32) - 1 / (1 + np.exp(-_mixed(weights.astype(np.float32), gate, odds)))
         uses += np.bincount(gate, minlength=GATES)
         for k in range(len(ORDERS)):
             slope = np.bincount(gate, error * odds[k], GATES)
@@ -154,9 +156,10 @@ def word_log10(words: list[bytes], model: MixingModel) -> np.ndarray:
         odds = [model.odds[k][s] for k, s in enumerate(spelled.slots)]
         gate = model.level[spelled.slots[-1]] * np.intp(8) + spelled.place
         mixed = _mixed(model.weights, gate, odds)
-        bits = -np.log1p(np.exp(np.clip(np.where(spelled.bit == 1, -mixed, mixed), -30, 30)))
-        found[start : start + len(part)] = np.bincount(spelled.word, bits, len(part))
-    return found / np.log(10)
+        against = np.exp(np.minimum(np.where(spelled.bit == 1, -mixed, mixed), 30)).reshape(-1, 8)
+        inverse = np.prod(1 + against.astype(float), axis=1)  # of a letter's probability
+        found[start : start + len(part)] = np.bincount(spelled.word[::8], -np.log10(inverse), len(part))
+    return found
 
 
 def text_log10(expected: np.ndarray, tokens: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
@@ -249,7 +252,11 @@ def _keys(words: Collection[bytes]) -> np.ndarray:
 
 
 def _endings(words: Collection[bytes]) -> np.ndarray:
-    return np.fromiter((int.from_bytes(word[-2:], "big") for word in words), np.uint32, len(words))
+    """The last two letters of each word as one number."""
+    letters = np.frombuffer(b"\0\0" + b"".join(words), np.uint8).astype(np.uint32)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    last = np.cumsum(lengths) + 1
+    return letters[last] + np.where(lengths > 1, letters[last - 1] << np.uint32(8), np.uint32(0))
 
 
 END_KEY = int(_keys([END])[0])
@@ -338,8 +345,24 @@ def _summed(sent: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return total.reshape(shape)
 
 
-def _unpacked(packed: bytes, shape: tuple[int, ...]) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), np.float32).reshape(shape)
+class Prepared:
+    """What ``prepare`` makes of counts. They are sent compressed, and each worker prepares them once for all its tasks."""
+
+    def __init__(self, prepare: Callable[[np.ndarray], tuple[np.ndarray, ...]], counts: np.ndarray) -> None:
+        self.prepare, self.shape, self.packed = prepare, counts.shape, zlib.compress(counts, 1)
+
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, ...]:
+        return self.prepare(np.frombuffer(zlib.decompress(self.packed), np.float32).reshape(self.shape))
+
+
+def _spelling_tables(seen: np.ndarray) -> tuple[np.ndarray, ...]:
+    return spelling_held_out(*seen)
+
+
+def _context_tables(alone: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, ...]:
+    held = word_contexts.held_out(alone, seen)
+    return held.alone, held.votes()
 
 
 TABLES = "block int, counts binary"
@@ -352,18 +375,19 @@ def _learn_spelling(counts: DataFrame, vocabulary: int) -> MixingModel:
     shape = (2, len(ORDERS), SLOTS)
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(shape)
+        seen = np.zeros((len(ORDERS), 2 * SLOTS), np.uint32)
         for batch in batches:
-            _add_up(batch.column("word").to_pylist(), *seen)
-        yield from _sent_tables(seen)
+            _add_up(bytes_of(batch.column("word")), seen)
+        ones = seen[:, 1::2]
+        yield from _sent_tables(np.stack([ones, seen[:, 0::2] + ones]))
 
     tasks = -(-vocabulary // WORDS_PER_TASK) + 3
     seen = _summed(counts.select("word").coalesce(tasks).mapInArrow(tables, TABLES), shape)
-    shared = counts.sparkSession.sparkContext.broadcast(zlib.compress(seen, 1))
+    shared = counts.sparkSession.sparkContext.broadcast(Prepared(_spelling_tables, seen))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = [word for batch in batches for word in batch.column("word").to_pylist()]
-        yield _sent_weights(*learn_weights(words, *_unpacked(shared.value, shape)))
+        words = [word for batch in batches for word in bytes_of(batch.column("word"))]
+        yield _sent_weights(*learn_weights(words, *shared.value.tables))
 
     weights = _average(counts.select("word").coalesce(LEARNERS * tasks).mapInArrow(learn, WEIGHTS), np.full((GATES, len(ORDERS)), 1 / len(ORDERS)))
     shared.unpersist()
@@ -385,16 +409,13 @@ def _learn_following(texts: DataFrame, leaves: Leaves) -> word_contexts.WordMix:
     tasks = int(leaves.tokens.sum()) // TOKENS_PER_TASK + 3
     seen = _summed(texts.coalesce(tasks).mapInArrow(tables, TABLES), shape)
     alone = word_contexts.alone_counts(leaves.tokens)
-    shared = texts.sparkSession.sparkContext.broadcast((alone, zlib.compress(seen, 1)))
+    shared = texts.sparkSession.sparkContext.broadcast(Prepared(partial(_context_tables, alone), seen))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = word_contexts.first_weights()
         squares, uses = np.ones_like(weights), np.zeros(len(weights))
-        held = word_contexts.held_out(shared.value[0], _unpacked(shared.value[1], shape))
-        alone, votes = held.alone, held.votes()
-        del held
         for line in _lines(batches):
-            word_contexts.learn(line, alone, votes, weights, squares, uses)
+            word_contexts.learn(line, *shared.value.tables, weights, squares, uses)
         yield _sent_weights(weights, uses)
 
     weights = _average(texts.coalesce(LEARNERS * tasks).mapInArrow(learn, WEIGHTS), word_contexts.first_weights())

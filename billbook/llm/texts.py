@@ -19,6 +19,11 @@ def whitespace_words(text: bytes) -> list[bytes]:
     return text.translate(ASCII_LOWER).split()
 
 
+def bytes_of(values: pa.Array) -> list[bytes]:
+    """Texts or bytes as a list. NumPy makes the objects in bulk, several times as fast as ``to_pylist``."""
+    return values.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def numbered_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """All ``whitespace_words`` of binary texts: the different words, the number of each word in order, and how many each text has."""
     lines = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
@@ -28,7 +33,7 @@ def numbered_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray
         lengths = np.bincount(np.repeat(np.arange(len(texts)), lengths)[filled], minlength=len(texts))
         words = words.filter(pa.array(filled))
     found = words.dictionary_encode()
-    return found.dictionary.view(pa.binary()).to_pylist(), found.indices.to_numpy(zero_copy_only=False), lengths
+    return bytes_of(found.dictionary), found.indices.to_numpy(zero_copy_only=False), lengths
 
 
 def utf8(column: str | Column) -> Column:

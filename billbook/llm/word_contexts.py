@@ -26,11 +26,9 @@ GATES = CODE_BITS * LEVELS * LEVELS
 PRIOR = 0.2
 STEPS = 2048
 """Log-odds are kept as whole numbers of this part of one."""
-FINE_STEPS = 1 << 22
-"""The same for the log-odds that weights are learnt on."""
-WORDS_AT_ONCE = 1 << 15
+WORDS_AT_ONCE = 1 << 13
 WORDS_PER_STEP = 1 << 12
-PLACES_AT_ONCE = 4
+PLACES_AT_ONCE = 8
 """Bits of the codes that are looked up together: few enough that a step's arrays stay in the processor's cache."""
 
 
@@ -51,7 +49,7 @@ class HeldOut(NamedTuple):
 
     def votes(self) -> np.ndarray:
         """Log-odds and level by slot as one number, for either value of the bit."""
-        return _with_levels(np.rint(self.odds * np.float32(FINE_STEPS)), np.repeat(self.level, 2, axis=1))
+        return _with_levels(self.odds, np.repeat(self.level, 2, axis=1))
 
 
 class Line(NamedTuple):
@@ -90,20 +88,22 @@ def _slots(line: Line, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     """For each of the places: the number that the code's bits before it make, the slots in both tables, and the value of the bit there."""
     places = places[:, None]
     node = (line.codes >> (np.uint32(CODE_BITS) - places)) | (np.uint32(1) << places)
-    hashed = (line.contexts[:, None] ^ (node * np.uint32(0xC2B2AE35))) * np.uint32(0x2C1B3C6D)
+    hashed = line.contexts[:, None] ^ (node * np.uint32(0xC2B2AE35))
+    hashed *= np.uint32(0x2C1B3C6D)
     hashed ^= hashed >> np.uint32(15)
     hashed *= np.uint32(0x297A2D39)
-    return node, hashed >> np.uint32(32 - SLOT_BITS), (line.codes >> (np.uint32(CODE_BITS - 1) - places)) & np.uint32(1)
+    hashed >>= np.uint32(32 - SLOT_BITS)
+    return node, hashed, (line.codes >> (np.uint32(CODE_BITS - 1) - places)) & np.uint32(1)
 
 
-def _groups(size: int) -> Iterator[np.ndarray]:
+def _groups() -> Iterator[np.ndarray]:
     """All places of a code's bits, some at a time."""
-    for first in range(0, CODE_BITS, size):
-        yield np.arange(first, first + size, dtype=np.uint32)
+    for first in range(0, CODE_BITS, PLACES_AT_ONCE):
+        yield np.arange(first, first + PLACES_AT_ONCE, dtype=np.uint32)
 
 
 def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return table.take(places, mode="wrap")  # all places exist; this mode does not check them
+    return table.take(places.astype(np.intp, copy=False), mode="wrap")  # all places exist; this mode does not check them
 
 
 def alone_counts(tokens: np.ndarray) -> np.ndarray:
@@ -117,7 +117,7 @@ def alone_counts(tokens: np.ndarray) -> np.ndarray:
 def add_up(line: Line, seen: np.ndarray) -> None:
     """Add the words to ``seen``, which counts zeros and ones side by side for every slot of both tables."""
     for part in line.parts(WORDS_PER_STEP):
-        for places in _groups(PLACES_AT_ONCE):
+        for places in _groups():
             _, slots, bit = _slots(part, places)
             for counts, pairs in zip(seen, (slots * np.uint32(2) + bit).astype(np.intp), strict=True):
                 np.add.at(counts, pairs.reshape(-1), counts.dtype.type(1))
@@ -129,13 +129,19 @@ def _levels(totals: np.ndarray) -> np.ndarray:
 
 
 def _with_levels(odds: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """Whole log-odds and levels in one number each, as both are always looked up together."""
-    return odds.astype(np.int32) * np.int32(8) + levels
+    """Log-odds with the level in their last three bits, as both are always looked up together."""
+    filled = odds.astype(np.float32) + np.float32(1e-20)  # zero with these bits set would be a subnormal number, which is slow
+    bits = filled.view(np.int32)
+    bits &= np.int32(-8)
+    bits |= levels
+    return filled
 
 
 def _gates(word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """The gates, counted from the first one of their bit, for what was looked up in both tables."""
-    return (word & 7) * np.int32(LEVELS) + (pair & 7)
+    """The gates for what was looked up in both tables, counted from the first one of a group of places."""
+    word, pair = (found.view(np.int32) & np.int32(7) for found in (word, pair))
+    first = np.arange(len(word), dtype=np.int32)[:, None] * np.int32(LEVELS * LEVELS)
+    return (word * np.int32(LEVELS) + pair + first).astype(np.intp)
 
 
 def first_weights() -> np.ndarray:
@@ -161,13 +167,13 @@ def learn(line: Line, alone: np.ndarray, votes: np.ndarray, weights: np.ndarray,
     ``squares`` and ``uses`` keep what each gate has gone through.
     """
     for part in line.parts(WORDS_PER_STEP):
-        for places in _groups(PLACES_AT_ONCE):
+        for places in _groups():
             node, slots, bit = _slots(part, places)
             found = [_look_up(table, pair) for table, pair in zip(votes, slots * np.uint32(2) + bit, strict=True)]
-            odds = [_look_up(alone, node * np.uint32(2) + bit), *((f >> 3) * np.float32(1 / FINE_STEPS) for f in found)]
+            odds = [_look_up(alone, node * np.uint32(2) + bit), *found]
             due = slice(places[0] * LEVELS * LEVELS, (places[-1] + 1) * LEVELS * LEVELS)  # the gates of these bits
-            gate = _gates(*found) + np.arange(0, due.stop - due.start, LEVELS * LEVELS)[:, None]
-            known = weights[due].T.astype(np.float32)
+            gate = _gates(*found)
+            known = np.ascontiguousarray(weights[due].T, np.float32)
             mixed = sum(_look_up(known[k], gate) * odds[k] for k in range(PREDICTORS))
             error = bit.astype(np.float32) - 1 / (1 + np.exp(-mixed))
             gate = gate.reshape(-1)
@@ -192,15 +198,18 @@ def code_log10(line: Line, mix: WordMix) -> np.ndarray:
     found = []
     weights = mix.weights / np.float32(STEPS)
     for part in line.parts(WORDS_AT_ONCE):
-        total = np.zeros(len(part.codes), np.float32)
-        for places in _groups(1):
-            (node,), slots, (bit,) = _slots(part, places)
-            votes = [_look_up(table, slot) for table, (slot,) in zip(mix.votes, slots, strict=True)]
-            gate = _gates(*votes).astype(np.intp) + places[0] * LEVELS * LEVELS
-            mixed = _look_up(weights[0], gate) * _look_up(mix.alone, node)
-            for known, vote in zip(weights[1:], votes, strict=True):
-                mixed += _look_up(known, gate) * (vote >> 3).astype(np.float32)
-            mixed *= 1 - 2 * bit.astype(np.float32)
-            total -= np.log1p(np.exp(np.clip(mixed, -30, 30, out=mixed), out=mixed), out=mixed)
-        found.append(total.astype(float))
-    return np.concatenate(found) / np.log(10) if found else np.zeros(0)
+        inverse = np.ones(len(part.codes))  # of the probability; 16 factors of up to e to the 30th fit a double
+        for places in _groups():
+            node, slots, bit = _slots(part, places)
+            votes = [_look_up(table, slot) for table, slot in zip(mix.votes, slots, strict=True)]
+            gate = _gates(*votes)
+            due = weights[:, places[0] * LEVELS * LEVELS :]
+            mixed = _look_up(due[0], gate) * _look_up(mix.alone, node)
+            for known, vote in zip(due[1:], votes, strict=True):
+                mixed += _look_up(known, gate) * vote
+            signs = mixed.view(np.uint32)
+            signs ^= bit << np.uint32(31)  # turns the log-odds round where the bit is 1
+            for against in np.exp(np.minimum(mixed, 30, out=mixed), out=mixed):
+                inverse += inverse * against
+        found.append(-np.log10(inverse))
+    return np.concatenate(found) if found else np.zeros(0)

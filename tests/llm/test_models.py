@@ -162,3 +162,28 @@ def test_texts_scored_together_score_as_if_alone():
     cuts = np.cumsum(lengths)[:-1]
     alone = [language_model.text_log10(e, t)[0] for e, t in zip(np.split(expected, cuts), np.split(tokens, cuts), strict=True)]
     assert np.allclose(language_model.text_log10(expected, tokens, lengths), alone, rtol=1e-12)
+
+
+def test_a_worker_prepares_shared_counts_once():
+    calls = []
+    shared = language_model.Prepared(lambda counts: (calls.append(1), counts + 1)[1:], np.arange(6, dtype=np.float32).reshape(2, 3))
+    assert not calls
+    for _ in range(3):
+        assert np.array_equal(shared.tables[0], [[1, 2, 3], [4, 5, 6]])
+    assert len(calls) == 1
+
+
+def test_very_unlikely_words_keep_their_probability():
+    """Every bit of the code goes against log-odds of 15 or more."""
+    line = word_contexts.Line(np.zeros(1, np.uint32), np.zeros((2, 1), np.uint32))
+    alone = np.full((2, 1 << word_contexts.CODE_BITS), 0.0)
+    alone[1] = 1e6
+    seen = np.zeros((2, 2 << word_contexts.SLOT_BITS), np.float32)
+    mix = word_contexts.mix_of(alone, seen, np.tile([1.0, 0.0, 0.0], (word_contexts.GATES, 1)))
+    odds = round(math.log((1e6 + word_contexts.PRIOR) / word_contexts.PRIOR) * word_contexts.STEPS) / word_contexts.STEPS
+    assert np.isclose(word_contexts.code_log10(line, mix)[0], -16 * odds / math.log(10), rtol=1e-5)
+
+
+def test_endings_are_the_last_two_letters():
+    words = [b"a", b"\n", b"the", b"\xc3\xa9", b"of"]
+    assert language_model._endings(words).tolist() == [int.from_bytes(word[-2:], "big") for word in words]
